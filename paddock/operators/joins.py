@@ -1,0 +1,33 @@
+"""Joins against dimension tables, broadcast only behind a size check.
+
+Lap facts join to small dimensions (sessions, drivers, circuits) whose keys
+are few and heavily skewed on the fact side: forty car numbers cover every
+lap. A shuffle join on such a key would send each car's laps to one task, so
+dimensions are broadcast - but only after counting their rows. A dimension
+over the limit falls back to a shuffle join, where adaptive execution splits
+skewed partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (counted, not estimated)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
+                   how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` to the dimension ``dim``, broadcasting ``dim`` when its
+    counted size is within ``max_rows``."""
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)
