@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 from pathlib import Path
@@ -41,24 +42,37 @@ def _norm(v, digits: int):
     return v
 
 
-def normalized_rows(rows, columns, digits: int = 6) -> Counter:
+def _json(v):
+    if isinstance(v, str):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
+    return v
+
+
+def normalized_rows(rows, columns, digits: int = 6, json_columns=()) -> Counter:
     out = Counter()
     for r in rows:
         values = r.asDict(recursive=True) if hasattr(r, "asDict") else dict(zip(columns, r))
-        out[tuple(_norm(values[c], digits) for c in columns)] += 1
+        out[tuple(_norm(_json(values[c]) if c in json_columns else values[c], digits)
+                  for c in columns)] += 1
     return out
 
 
-def compare(spark_df, con, sql: str, digits: int = 6) -> tuple[bool, str]:
-    """Compare a Spark result with DuckDB SQL as multisets of rounded rows."""
+def compare(spark_df, con, sql: str, digits: int = 6, json_columns=()) -> tuple[bool, str]:
+    """Compare a Spark result with DuckDB SQL as multisets of rounded rows.
+
+    Columns named in ``json_columns`` hold JSON text and are compared parsed.
+    """
     columns = spark_df.columns
-    got = normalized_rows(spark_df.collect(), columns, digits)
+    got = normalized_rows(spark_df.collect(), columns, digits, json_columns)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     want_rows = res.fetchall()
     if [n.lower() for n in names] != [c.lower() for c in columns]:
         return False, f"columns differ: spark {columns} sql {names}"
-    want = normalized_rows(want_rows, columns, digits)
+    want = normalized_rows(want_rows, columns, digits, json_columns)
     if got == want:
         return True, f"{sum(got.values())} rows equal"
     only_spark = list((got - want).items())[:5]
