@@ -114,13 +114,15 @@ def lap_pit_times(pits: DataFrame) -> DataFrame:
 
 
 def lap_events(laps: DataFrame, race_sessions: DataFrame, coordinates: DataFrame,
-               roster: DataFrame, pit_times: DataFrame, now: Column | None = None) -> DataFrame:
+               roster: DataFrame, pit_times: DataFrame, now: Column | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Lap polls of the given race sessions enriched into the 17-field lap event.
 
     ``race_sessions`` are rows of ``session_meetings`` already narrowed to the
     sessions to follow. Laps of other sessions or of unknown car numbers are
     dropped; every remaining poll gives one event, repeats included. Works on a
-    streaming ``laps`` too (stream-static joins).
+    streaming ``laps`` too (stream-static joins). Lap columns named in ``keep``
+    are carried through after the 17 event fields.
     """
     s = race_sessions.select("session_key", "meeting_key", F.col("year").alias("_year"),
                              F.col("date_start").alias("date"),
@@ -143,7 +145,7 @@ def lap_events(laps: DataFrame, race_sessions: DataFrame, coordinates: DataFrame
         F.coalesce("stint", F.lit(1)).cast("int").alias("pitCount"),
         F.coalesce("pit_time_ms", F.lit(0)).cast("int").alias("pitTime_ms"),
         F.coalesce("lap_time_ms", F.lit(0)).cast("int").alias("lapTime_ms"),
-        processing_time_iso(now).alias("timestamp"))
+        processing_time_iso(now).alias("timestamp"), *keep)
 
 
 def race_sessions_of(session_meetings_df: DataFrame, year: int | None = None) -> DataFrame:
