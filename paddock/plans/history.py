@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import archive, laps
+from paddock.operators import archive, enrich, laps, packing
 from paddock.sources.tables import load
 
 MESSAGE_COLUMNS = ("msg_key", "payload", "topic", "msg_partition", "msg_offset", "published_at")
@@ -78,3 +78,13 @@ def race_result_laps(spark: SparkSession, root: str) -> DataFrame:
 def result_lap_stats(spark: SparkSession, root: str) -> DataFrame:
     """Lap statistics over race result sheets."""
     return laps.result_lap_stats(race_result_laps(spark, root))
+
+
+def session_payload_packing(spark: SparkSession, root: str) -> DataFrame:
+    """One keyed CSV sheet per qualifying or race session, as the producer publishes them."""
+    sm = enrich.session_meetings(load(spark, root, "race_sessions"),
+                                 load(spark, root, "race_meetings"))
+    return packing.pack_session_sheets(
+        load(spark, root, "lap_records"), sm,
+        load(spark, root, "race_drivers", "session_key", "driver_number", "name_acronym",
+             "record_seq"))
