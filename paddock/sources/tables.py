@@ -17,6 +17,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
-    """Read one table; naming ``columns`` narrows the Parquet read schema."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one table; naming ``columns`` narrows the Parquet read schema.
+
+    Timing-service snapshots are read with their declared schemas.
+    """
+    from paddock.sources.schemas import DECLARED
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df

@@ -76,3 +76,21 @@ def test_packed_sheets_round_trip(spark, sf_small):
     want = polls.join(packed_sessions, "session_key").filter(F.col("lap_time_ms").isNotNull()).count()
     got = typed.filter(F.col("LapTimeSeconds").isNotNull()).count()
     assert got == want
+
+
+def test_loads_write_their_stores(spark, sf_small):
+    from paddock.plans import loads
+    work = tempfile.mkdtemp(prefix="paddock-loads-")
+    n = loads.archive_sessions(spark, sf_small, f"{work}/lake", f"{work}/quarantine")
+    assert n == sinks.read_session_archive(spark, f"{work}/lake").select(
+        "year", "event", "session_type").distinct().count()
+    assert loads.archive_sessions(spark, sf_small, f"{work}/lake", f"{work}/quarantine") == n
+    loads.publish_weather(spark, sf_small, path=f"{work}/weather_msgs")
+    msg = json.loads(spark.read.json(f"{work}/weather_msgs").first().value)
+    assert set(msg) >= {"data_type", "circuit_coords", "record"}
+    loads.export_lap_stats_text(spark, sf_small, f"{work}/stats_text")
+    assert spark.read.text(f"{work}/stats_text").count() == history.lap_stats_text_export(
+        spark, sf_small).count()
+    loads.write_typed_laps(spark, sf_small, f"{work}/typed")
+    assert spark.read.parquet(f"{work}/typed").count() == history.historical_session_laps(
+        spark, sf_small).count()
