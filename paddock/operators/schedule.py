@@ -13,7 +13,7 @@ from paddock.functions.times import parse_iso_timestamp, utc_date
 from paddock.operators.dedup import nulls_last, pick_one_per_key
 
 DEFAULT_AS_OF = dt.date(2024, 12, 1)
-DEFAULT_AS_OF_TIME = dt.datetime(2024, 12, 1, 0, 0, 0)
+DEFAULT_AS_OF_TIME = dt.datetime(2024, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Fragments of event or meeting names that mark testing rather than racing.
 TEST_NAME_FRAGMENTS = ("pre-season", "test")
 # Session types planned for download: qualifying and race.
