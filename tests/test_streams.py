@@ -91,3 +91,20 @@ def test_weather_stream_equals_batch(spark, sf_small):
     again = weather_from_table(spark, f"{landed}/all", work)
     batch = weather.weather_feed_normalize(spark, sf_small)
     assert same(out, batch) and same(again, batch)
+
+
+def test_prediction_stream_scores_every_event(spark, sf_small, sf_mid):
+    import math
+    from paddock.operators import models
+    from paddock.streaming.predictions import predictions_from_table
+    lap_model = models.train_lap_model(spark.read.parquet(f"{sf_mid}/lap_features.parquet"),
+                                       models.BoostParams(max_rounds=5, patience=2))
+    dims = live.lap_event_dimensions(spark, sf_small)
+    work = tempfile.mkdtemp(prefix="paddock-work-")
+    form = spark.read.parquet(f"{sf_small}/form_averages.parquet")
+    out = predictions_from_table(spark, sf_small, dims, lap_model, form, work)
+    events = live.live_lap_events(spark, sf_small)
+    assert out.count() == events.count()
+    assert all(math.isfinite(r.predicted_lap_time_ms) for r in out.collect())
+    again = predictions_from_table(spark, sf_small, dims, lap_model, form, work)
+    assert again.count() == events.count()
