@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -62,3 +63,15 @@ def parse_lap_clock(col: Column | str) -> Column:
     seconds = F.get(parts, 1).try_cast("double")
     return F.when((F.size(parts) == 2) & minutes.isNotNull() & seconds.isNotNull(),
                   minutes * F.lit(60.0) + seconds)
+
+
+def duration_to_seconds(col: Column | str, dtype=None) -> Column:
+    """A duration (day-time interval) or a number as seconds; missing stays missing.
+
+    ``dtype`` is the column's Spark type when known; intervals are converted
+    through an exact decimal of seconds.
+    """
+    c = _c(col)
+    if isinstance(dtype, DayTimeIntervalType):
+        return (F.unix_micros(F.timestamp_seconds(F.lit(0)) + c) / F.lit(1_000_000)).cast("double")
+    return c.cast("double")

@@ -169,3 +169,9 @@ def mean_predictor_metrics(laps: DataFrame) -> DataFrame:
     return err.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs("e")).alias("MAE"),
                    F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("RMSE")).select(
         F.lit("mean").alias("Model"), "n", "MAE", "RMSE")
+
+
+def attach_labels(test: DataFrame, labels: DataFrame, key: str = "row_id",
+                  label: str = LABEL) -> DataFrame:
+    """Test rows with labels kept in a second table, paired on an explicit row id."""
+    return test.drop(label).join(labels.select(key, label), key, "left")

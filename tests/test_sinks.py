@@ -94,3 +94,28 @@ def test_loads_write_their_stores(spark, sf_small):
     loads.write_typed_laps(spark, sf_small, f"{work}/typed")
     assert spark.read.parquet(f"{work}/typed").count() == history.historical_session_laps(
         spark, sf_small).count()
+
+
+def test_file_readers(spark):
+    from paddock.sources import files
+    from paddock.functions.times import duration_to_seconds
+    work = tempfile.mkdtemp(prefix="paddock-files-")
+    # Made-up race results and circuit list for the test.
+    with open(f"{work}/race.csv", "w") as f:
+        f.write("driver,position,time\nVerstappen,1,1:29.876\n\"Pérez, S\",2,1:30.123\n")
+    rows = files.read_csv(spark, f"{work}/race.csv", files.RACE_RESULT_SCHEMA).collect()
+    assert [(r.driver, r.time) for r in rows] == [("Verstappen", "1:29.876"), ("Pérez, S", "1:30.123")]
+    with open(f"{work}/loc.json", "w") as f:
+        f.write('[{"id": "it-1922", "name": "Monza", "location": "Monza", "lon": 9.28, '
+                '"lat": 45.62, "alt": 162.0, "zoom": 14}, {"id": "x", "name": "X", '
+                '"location": "X", "lon": 1, "lat": 2, "alt": 3, "zoom": 1}]')
+    loc = files.read_locations(spark, f"{work}/loc.json").collect()
+    assert [r.id for r in loc] == ["it-1922", "x"] and loc[0].circuit_short_name is None
+    df = spark.sql("select interval '1:02.5' minute to second as d, 3 as n")
+    got = df.select(duration_to_seconds("d", df.schema["d"].dataType).alias("d"),
+                    duration_to_seconds("n").alias("n")).first()
+    assert (got.d, got.n) == (62.5, 3.0)
+    lines = spark.createDataFrame([("AAA,SOFT,91.000,90.000",)], "line string")
+    sinks.write_lines(lines, f"{work}/stats")
+    back = files.read_stats_text(spark, f"{work}/stats").first()
+    assert (back.driver, back.avg_lap_time) == ("AAA", 91.0)
