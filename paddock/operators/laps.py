@@ -69,20 +69,22 @@ def valid_lap_lines(lines: DataFrame) -> DataFrame:
                      .otherwise(F.get("f", 5)).alias("compound")))
 
 
-def lap_stats(laps: DataFrame) -> DataFrame:
+def lap_stats(laps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Average and fastest lap per (driver, compound), plus one 'ALL' total per driver.
 
     One aggregation with two grouping sets: the scan is expanded once and
     shuffled once, with partial aggregation before the shuffle. Means are exact
     (summed in microseconds as decimals) and rounded half up to 3 decimals.
+    ``by`` adds leading grouping columns (for example the session key parts).
     """
-    agg = (laps.groupingSets([["driver", "compound"], ["driver"]], "driver", "compound")
+    keys = [*by, "driver"]
+    agg = (laps.groupingSets([[*keys, "compound"], keys], *keys, "compound")
            .agg(F.sum(micros("lap_time")).alias("s"), F.count(F.lit(1)).alias("lap_count"),
                 F.min("lap_time").alias("fastest_lap_time"),
                 F.grouping("compound").alias("g")))
     is_total = F.col("g") == 1
     return agg.select(
-        "driver",
+        *keys,
         F.when(is_total, F.lit(TOTAL_COMPOUND)).otherwise(F.col("compound")).alias("compound"),
         is_total.alias("is_total"),
         mean_half_up_3(F.col("s"), F.col("lap_count")).alias("avg_lap_time"),

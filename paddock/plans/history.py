@@ -55,6 +55,11 @@ def historical_lap_stats(spark: SparkSession, root: str) -> DataFrame:
     return laps.lap_stats(valid_lap_lines(spark, root).select("driver", "compound", "lap_time"))
 
 
+def lap_stats_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Average and fastest lap per driver and compound within each archived session."""
+    return laps.lap_stats(valid_lap_lines(spark, root), by=("year", "event", "session_type"))
+
+
 def driver_average_load(spark: SparkSession, root: str) -> DataFrame:
     """Rows for the serving table of driver averages (one per driver)."""
     return laps.driver_averages(historical_lap_stats(spark, root))

@@ -97,3 +97,9 @@ def test_documents_shape(spark, sf_small):
     assert docs.count() == posts_n
     labels = {r.s for r in docs.select(F.col("tweet.sentiment").alias("s")).distinct().collect()}
     assert labels <= {"positive", "neutral", "negative", "no text"}
+
+
+def test_language_accuracy_table(spark, sf_mid):
+    rows = {r.lang: r for r in plan.language_model_accuracy(spark, sf_mid).collect()}
+    assert rows["*"].n == sum(r.n for k, r in rows.items() if k != "*")
+    assert rows["*"].accuracy >= 0.9
