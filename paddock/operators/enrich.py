@@ -113,6 +113,12 @@ def lap_pit_times(pits: DataFrame) -> DataFrame:
                          seconds_to_millis("pit_duration").alias("pit_time_ms"))
 
 
+def pit_stop_summary(pit_times: DataFrame) -> DataFrame:
+    """Per session and car: number of pit stops and their total time in ms."""
+    return pit_times.groupBy("session_key", "driver_number").agg(
+        F.count(F.lit(1)).alias("stops"), F.sum("pit_time_ms").alias("total_pit_time_ms"))
+
+
 def lap_events(laps: DataFrame, race_sessions: DataFrame, coordinates: DataFrame,
                roster: DataFrame, pit_times: DataFrame, now: Column | None = None,
                keep: tuple[str, ...] = ()) -> DataFrame:

@@ -39,6 +39,11 @@ def lap_pit_times(spark: SparkSession, root: str) -> DataFrame:
     return enrich.lap_pit_times(load(spark, root, "pit_records"))
 
 
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pit stops per session and car with their count and total time."""
+    return enrich.pit_stop_summary(lap_pit_times(spark, root))
+
+
 def lap_event_dimensions(spark: SparkSession, root: str, year: int | None = None):
     """The static sides of lap enrichment: race sessions, coordinates, roster, pit times."""
     sm = session_meetings(spark, root)
