@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,13 @@ def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bo
 def dimension_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
                    how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``fact`` to the dimension ``dim``, broadcasting ``dim`` when its
-    counted size is within ``max_rows``."""
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
+    counted size is within ``max_rows``.
+
+    The dimension is kept cached while it is counted, so building the
+    broadcast does not compute it a second time.
+    """
+    cached = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    if fits_broadcast(cached, max_rows):
+        return fact.join(F.broadcast(cached), on, how)
+    cached.unpersist()
     return fact.join(dim, on, how)

@@ -11,9 +11,9 @@ SMALL = models.BoostParams(max_rounds=15, patience=5)
 
 def test_patience_rule():
     errs = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4, 2.9]
-    assert models.rounds_with_patience(errs, 3) == 3
-    assert models.rounds_with_patience(errs, 10) == 9
-    assert models.rounds_with_patience([1.0], 50) == 1
+    assert models.rounds_with_patience(errs, 3) == (3, True)
+    assert models.rounds_with_patience(errs, 10) == (9, False)
+    assert models.rounds_with_patience([1.0], 50) == (1, False)
 
 
 def test_boosted_model_beats_mean_and_survives_reload(spark, sf_mid):
