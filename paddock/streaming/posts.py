@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import posts
 from paddock.sources.sinks import as_json_messages
-from paddock.sources.topics import table_stream
+from paddock.sources.topics import table_stream, tap, topic_stream
 from paddock.streaming.common import overwrite_batch, run_until_drained, start
 
 log = logging.getLogger(__name__)
@@ -71,6 +71,18 @@ def raw_posts_from_messages(messages: DataFrame) -> DataFrame:
         F.col("m.tweet.is_retweet").cast("string").alias("is_retweet"))
 
 
+def start_post_topic_stream(spark: SparkSession, servers: str, model: PipelineModel, store: str,
+                            checkpoint: str, topic: str = "f1-tweets",
+                            trigger: str | None = "10 seconds"):
+    """Production wiring: read the post topic from the earliest offset, at most 100
+    posts per micro-batch, show the raw envelope on a console tap, and store
+    documents. Returns the (tap, documents) queries."""
+    messages = topic_stream(spark, topic, servers, "earliest", POSTS_PER_TRIGGER)
+    console = tap(messages)
+    docs = start_post_stream(raw_posts_from_messages(messages), model, store, checkpoint, trigger)
+    return console, docs
+
+
 def read_documents(spark: SparkSession, store: str) -> DataFrame:
     """The document store with user, tweet and metadata at top level."""
     return spark.read.parquet(store).select("user", "tweet", "metadata")

@@ -20,6 +20,7 @@ def test_pit_times_latest_report_wins(spark):
 
 
 def circuits(spark):
+    # A made-up circuit dimension for the tests.
     return spark.createDataFrame(
         [("a-1", "Monza Circuit", "Monza", 9.2, 45.6, 162.0, "monza park", None),
          ("b-2", "Spa", "Spa", 5.9, 50.4, 400.0, None, "Spa Circuit"),
@@ -51,6 +52,7 @@ def test_coordinates_replace_all_three_when_any_missing(spark):
 
 
 def test_form_defaults(spark):
+    # Made-up driver and team form rows.
     pairs = spark.createDataFrame([("VER", "Red"), ("NOR", "Mac"), (None, "Red"), ("HAM", "Merc")],
                                   "driver string, constructor string")
     form = spark.createDataFrame(

@@ -108,3 +108,13 @@ def test_prediction_stream_scores_every_event(spark, sf_small, sf_mid):
     assert all(math.isfinite(r.predicted_lap_time_ms) for r in out.collect())
     again = predictions_from_table(spark, sf_small, dims, lap_model, form, work)
     assert again.count() == events.count()
+
+
+def test_post_messages_round_trip(spark, sf_small):
+    from paddock.operators import posts as P
+    from paddock.streaming.posts import post_messages_stream, raw_posts_from_messages
+    raw = spark.read.parquet(f"{sf_small}/fan_posts.parquet")
+    back = raw_posts_from_messages(post_messages_stream(raw))
+    a = P.flatten_messages(P.post_messages(raw)).drop("hashtags")
+    b = P.flatten_messages(P.post_messages(back)).drop("hashtags")
+    assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
