@@ -79,15 +79,15 @@ def sheet_lines(current: DataFrame) -> DataFrame:
     line text is kept unchanged, including any carriage return.
     """
     pieces = F.split(F.col("payload"), "\n", -1)
+    # Drop the empty piece after a final line break before exploding, so that
+    # nothing per line refers back to the whole payload.
+    lines = F.when(F.col("payload").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)) \
+        .otherwise(pieces)
     exploded = (with_key_parts(current)
                 .select("msg_key", "year", "event", "session_type",
-                        F.posexplode(pieces).alias("pos", "line"),
-                        F.size(pieces).alias("n_pieces")))
-    keep = ~((F.col("pos") == F.col("n_pieces") - 1) & (F.col("n_pieces") > 1)
-             & (F.col("line") == ""))
-    return (exploded.filter(keep)
-            .select("msg_key", "year", "event", "session_type",
-                    (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+                        F.posexplode(lines).alias("pos", "line")))
+    return exploded.select("msg_key", "year", "event", "session_type",
+                           (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def session_archive_lines(messages: DataFrame) -> DataFrame:
