@@ -5,7 +5,7 @@ WITH d AS (
     SELECT ts, lag(ts) OVER (PARTITION BY CAST(ts AS DATE) ORDER BY ts) AS prev
     FROM d WHERE ts IS NOT NULL
 )
-SELECT timezone('UTC', ts) AS date,
+SELECT ts AS date,
        CASE WHEN prev IS NULL THEN NULL
             ELSE least(greatest((epoch_us(ts) - epoch_us(prev)) / 1000000.0, 0.1), 5.0) END AS delay_s
 FROM w

@@ -12,5 +12,5 @@ WITH m AS (
     FROM s LEFT JOIN m ON s.meeting_key = m.meeting_key
     GROUP BY s.session_key
 )
-SELECT session_key, started_at FROM agg
+SELECT session_key, timezone('UTC', started_at) AS started_at FROM agg
 WHERE due AND NOT is_test AND session_key IN (SELECT session_key FROM lap_records)

@@ -8,10 +8,10 @@ WITH ok AS (
            unnest(generate_series(0, CAST(json_array_length(body, '$.list') AS BIGINT) - 1)) AS i
     FROM ok WHERE split
 )
-SELECT fetched_at, site, request_type AS data_type, lat, lon, CAST(NULL AS INTEGER) AS period_index,
+SELECT timezone('UTC', fetched_at) AS fetched_at, site, request_type AS data_type, lat, lon, CAST(NULL AS INTEGER) AS period_index,
        body AS record
 FROM ok WHERE NOT split
 UNION ALL
-SELECT fetched_at, site, 'forecast_period', lat, lon, CAST(i AS INTEGER),
+SELECT timezone('UTC', fetched_at), site, 'forecast_period', lat, lon, CAST(i AS INTEGER),
        CAST(json_extract(body, '$.list[' || i || ']') AS VARCHAR)
 FROM periods

@@ -27,7 +27,10 @@ def build_session(app: str = "paddock", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               # Small shuffles feeding CPU-heavy steps (text models, regex
+               # cleaning) keep several partitions instead of collapsing to one.
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
