@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from paddock.operators import enrich
 from paddock.operators.dedup import pick_one_per_key
 from paddock.sources.topics import table_stream
-from paddock.streaming.common import read_if_exists, run_until_drained, start
+from paddock.sources.sinks import as_json_messages
+from paddock.streaming.common import message_writer, read_if_exists, run_until_drained, start
 
 # Buckets of the deduplicated event table (by a hash of the lap id).
 EVENT_BUCKETS = 64
@@ -59,6 +60,16 @@ def start_event_stream(laps: DataFrame, dims, sink: str, checkpoint: str, dedup:
     return start(writer, trigger, checkpoint)
 
 
+def start_event_messages(laps: DataFrame, dims, checkpoint: str, topic: str = "prediction_lap",
+                         servers: str | None = None, path: str | None = None,
+                         trigger: str | None = None):
+    """Publish every enriched lap poll as a JSON message, null fields kept."""
+    races, coords, roster, pits = dims
+    events = enrich.lap_events(laps, races, coords, roster, pits)
+    return start(message_writer(as_json_messages(events), topic, servers, path), trigger,
+                 checkpoint)
+
+
 def read_events(spark: SparkSession, sink: str, dedup: bool) -> DataFrame:
     """The stream's final event table, with the 17 event columns."""
     if dedup:

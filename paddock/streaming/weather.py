@@ -8,10 +8,12 @@ exactly once; late responses are simply processed whenever they land.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators import weather
 from paddock.sources.topics import table_stream
-from paddock.streaming.common import run_until_drained, start
+from paddock.sources.sinks import as_json_messages
+from paddock.streaming.common import message_writer, run_until_drained, start
 
 # Trigger interval of the continuously running weather stream.
 WEATHER_TRIGGER = "30 minutes"
@@ -25,6 +27,16 @@ def start_weather_stream(snapshots: DataFrame, sink: str, checkpoint: str,
     return start(writer, trigger, checkpoint)
 
 
+def start_weather_messages(snapshots: DataFrame, checkpoint: str, topic: str = "f1-weather",
+                           servers: str | None = None, path: str | None = None,
+                           trigger: str | None = WEATHER_TRIGGER):
+    """Publish every weather record as a JSON message with data_type and circuit_coords."""
+    records = weather.normalize_feeds(snapshots).withColumn("circuit_coords",
+                                                            F.struct("lat", "lon"))
+    return start(message_writer(as_json_messages(records), topic, servers, path), trigger,
+                 checkpoint)
+
+
 def weather_from_table(spark: SparkSession, root: str, work: str,
                        max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the stream over the landed responses until drained; return the records."""

@@ -118,3 +118,19 @@ def test_post_messages_round_trip(spark, sf_small):
     a = P.flatten_messages(P.post_messages(raw)).drop("hashtags")
     b = P.flatten_messages(P.post_messages(back)).drop("hashtags")
     assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
+
+
+def test_stream_messages_to_folder(spark, sf_small):
+    import json
+    from paddock.sources.topics import table_stream
+    from paddock.streaming.common import run_until_drained
+    from paddock.streaming.laps import start_event_messages
+    work = tempfile.mkdtemp(prefix="paddock-work-")
+    dims = live.lap_event_dimensions(spark, sf_small)
+    q = start_event_messages(table_stream(spark, sf_small, "lap_records"), dims,
+                             f"{work}/checkpoint", path=f"{work}/messages")
+    run_until_drained(q)
+    msgs = spark.read.json(f"{work}/messages")
+    assert msgs.count() == live.live_lap_events(spark, sf_small).count()
+    first = json.loads(msgs.first().value)
+    assert len(first) == 17 and "pitTime_ms" in first
