@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType
 
+from paddock.functions.numbers import read_number
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -59,8 +61,8 @@ def parse_lap_clock(col: Column | str) -> Column:
     """'M:SS.fff' to seconds; needs exactly two parts that both read as numbers."""
     c = _c(col)
     parts = F.split(c, ":", -1)
-    minutes = F.get(parts, 0).try_cast("double")
-    seconds = F.get(parts, 1).try_cast("double")
+    minutes = read_number(F.get(parts, 0))
+    seconds = read_number(F.get(parts, 1))
     return F.when((F.size(parts) == 2) & minutes.isNotNull() & seconds.isNotNull(),
                   minutes * F.lit(60.0) + seconds)
 
