@@ -32,6 +32,9 @@ def test_archive_text_round_trip_and_partial_replace(spark, sf_mid):
 
 
 def _derby(spark, url, ddl):
+    # Keep Derby's log in the test's scratch folder rather than the working directory.
+    log = tempfile.mkdtemp(prefix="paddock-derby-log-") + "/derby.log"
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", log)
     conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
     try:
         conn.createStatement().execute(ddl)
