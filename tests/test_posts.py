@@ -103,3 +103,14 @@ def test_language_accuracy_table(spark, sf_mid):
     rows = {r.lang: r for r in plan.language_model_accuracy(spark, sf_mid).collect()}
     assert rows["*"].n == sum(r.n for k, r in rows.items() if k != "*")
     assert rows["*"].accuracy >= 0.9
+
+
+def test_translation_rules(spark):
+    # Made-up cleaned post texts for the test.
+    df = spark.createDataFrame(
+        [("coche rápido, gran victoria!", "es"), ("great race today", "en"), ("ok", "fr"),
+         ("voiture lente", "unknown"), ("", "unknown")], "clean_text string, lang string")
+    got = [r.t for r in df.select(P.english_text(F.col("clean_text"), F.col("lang")).alias("t")).collect()]
+    assert got == ["car fast, great win!", "great race today", "ok", "car lente", ""]
+    scored = [r.s for r in df.select(P.sentiment_label(F.col("clean_text")).alias("s")).collect()]
+    assert scored[1] == "positive" and scored[2] == "no text" and scored[4] == "no text"
