@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.joins import dimension_join
+from paddock.session import checkpoint_root
 
 CATEGORY_COLUMNS = ("race", "circuit", "driver", "constructor")
 # Text standing for a missing category value.
@@ -146,19 +147,88 @@ def scaled_long(laps: DataFrame, columns=SCALED_COLUMNS) -> DataFrame:
         for c in columns])).alias("s")).select("row_id", "s.column_name", "s.scaled")
 
 
-def lap_sequences(laps: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Each lap with the scaled features of the ``size`` previous laps of the same
-    driver in the same race (oldest first); laps with fewer predecessors give none."""
+# Largest (race, driver) group, in rows, whose sequences are built by one
+# ordered window in one task; larger groups take the order-index path.
+MAX_WINDOW_GROUP_ROWS = 5_000_000
+SEQUENCE_KEYS = ("race", "driver", "lapNumber", "row_id")
+
+
+def _sequence_steps(laps: DataFrame) -> DataFrame:
     scaled = with_scaled(laps, minmax_stats(laps), SEQUENCE_COLUMNS)
     step = F.array(*[F.col(f"{c}_scaled") for c in SEQUENCE_COLUMNS])
+    return scaled.select("row_id", "race", "driver", "lapNumber", "subset",
+                         F.col(LABEL).alias("label"), step.alias("step"))
+
+
+def _sequences_by_window(steps: DataFrame, size: int) -> DataFrame:
     w = (Window.partitionBy("race", "driver").orderBy("lapNumber", "row_id")
          .rowsBetween(-size, -1))
-    hist = scaled.select("row_id", "race", "driver", "lapNumber", "subset",
-                         F.collect_list(step).over(w).alias("history"),
-                         F.col(LABEL).alias("label"))
+    hist = steps.select("row_id", "race", "driver", "lapNumber", "subset",
+                        F.collect_list("step").over(w).alias("history"), "label")
     return hist.filter(F.size("history") == size)
 
 
+def order_index(df: DataFrame, keys=SEQUENCE_KEYS) -> DataFrame:
+    """Adds ``_idx``: the row's position 0..n-1 in the total order of ``keys``.
+
+    Rows are range-partitioned and sorted, so a large group spans many tasks;
+    each row's position is its partition's offset (a running sum over the
+    per-partition counts, one row per partition) plus its place in the
+    partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = ranged.checkpoint(eager=True)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    offsets = counts.select("_pid", "_m0", (F.sum("_n").over(Window.orderBy("_pid")
+                                            .rowsBetween(Window.unboundedPreceding, -1)))
+                            .alias("_off"))
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn("_idx", F.coalesce(F.col("_off"), F.lit(0)) + F.col("_mid") - F.col("_m0"))
+            .drop("_pid", "_mid", "_m0", "_off"))
+
+
+def _sequences_by_index(steps: DataFrame, size: int) -> DataFrame:
+    """The previous ``size`` rows of each row found by position in the global order:
+    an equi-join on the unique position, so no group lands whole in one task."""
+    indexed = order_index(steps)
+    prev = indexed.select(F.col("_idx").alias("_src"), F.col("race").alias("_race"),
+                          F.col("driver").alias("_driver"), F.col("step").alias("_step"))
+    wants = indexed.select("_idx", "race", "driver",
+                           F.explode(F.sequence(F.lit(1), F.lit(size))).alias("_k"))
+    found = (wants.join(prev, wants["_idx"] - wants["_k"] == prev["_src"])
+             .filter(F.col("race").eqNullSafe(F.col("_race"))
+                     & F.col("driver").eqNullSafe(F.col("_driver"))))
+    hist = (found.groupBy("_idx")
+            .agg(F.sort_array(F.collect_list(F.struct((-F.col("_k")).alias("o"),
+                                                      F.col("_step").alias("s")))).alias("h"))
+            .filter(F.size("h") == size)
+            .select("_idx", F.col("h.s").alias("history")))
+    return indexed.join(hist, "_idx").select("row_id", "race", "driver", "lapNumber", "subset",
+                                             "history", "label")
+
+
+def lap_sequences(laps: DataFrame, size: int = SEQUENCE_LENGTH,
+                  max_window_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+    """Each lap with the scaled features of the ``size`` previous laps of the same
+    driver in the same race (oldest first); laps with fewer predecessors give none.
+
+    Groups normally hold one driver's laps of one race and go through one ordered
+    window each. When the largest group exceeds ``max_window_rows`` (counted
+    first), every row instead finds its predecessors by position in the global
+    lap order, which spreads any group over many tasks.
+    """
+    steps = _sequence_steps(laps)
+    largest = laps.groupBy("race", "driver").count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_rows:
+        return _sequences_by_window(steps, size)
+    return _sequences_by_index(steps, size)
+
+
 def mean_predictor_metrics(laps: DataFrame) -> DataFrame:
     """Error of predicting the mean training label for every labelled test lap."""
     mean = (laps.filter((F.col("subset") == TRAIN) & F.col(LABEL).isNotNull())

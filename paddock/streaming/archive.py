@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import checkpoint_root
 from paddock.operators import archive
 from paddock.streaming.common import overwrite_batch, read_if_exists, run_until_drained, start
 from paddock.sources.topics import table_stream
@@ -25,6 +26,7 @@ VERSION_SCHEMA = ("msg_key string, year string, event string, session_type strin
 def archive_batch(batch: DataFrame, batch_id: int, archive_root: str, rejects_root: str) -> None:
     """Apply one micro-batch of session messages to the archive table."""
     spark = batch.sparkSession
+    checkpoint_root(spark)
     overwrite_batch(archive.rejected_messages(batch), rejects_root, batch_id)
     candidates = archive.current_messages(batch).checkpoint(eager=True)
     # The keys of one micro-batch are bounded by the trigger size; naming them

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import checkpoint_root
 from paddock.operators import enrich
 from paddock.operators.dedup import pick_one_per_key
 from paddock.sources.topics import table_stream
@@ -31,6 +32,7 @@ EVENT_SCHEMA = ("id string, race string, date string, circuit string, latitude d
 def merge_earliest(batch: DataFrame, table: str) -> None:
     """Merge a batch of events into the deduplicated table: earliest poll per id."""
     spark = batch.sparkSession
+    checkpoint_root(spark)
     fresh = (batch.filter(F.col("id").isNotNull())
              .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(EVENT_BUCKETS)).cast("int"))
              .checkpoint(eager=True))

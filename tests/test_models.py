@@ -77,3 +77,12 @@ def test_sequence_groups_never_cross(spark):
             df = df.withColumn(c, F.lit(1.0))
     got = {r.row_id for r in feats.lap_sequences(df).collect()}
     assert got == {6, 7, 206}
+
+
+def test_sequences_index_path_equals_window_path(spark, sf_mid, odd):
+    for root in (sf_mid, odd):
+        laps = spark.read.parquet(f"{root}/lap_features.parquet")
+        a = feats.lap_sequences(laps)
+        b = feats.lap_sequences(laps, max_window_rows=0)
+        from compare import normalized_rows
+        assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
