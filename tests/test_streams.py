@@ -134,3 +134,22 @@ def test_stream_messages_to_folder(spark, sf_small):
     assert msgs.count() == live.live_lap_events(spark, sf_small).count()
     first = json.loads(msgs.first().value)
     assert len(first) == 17 and "pitTime_ms" in first
+
+
+def test_post_stream_restart_stores_each_post_once(spark, sf_small):
+    from paddock.plans import posts as plan
+    from paddock.streaming.posts import documents_from_table
+    landed = land_in_parts(spark, sf_small, "fan_posts", 3, ["date", "text"])
+    work = tempfile.mkdtemp(prefix="paddock-work-")
+    model = plan.language_model(spark, sf_small)
+    first = documents_from_table(spark, f"{landed}/all", model, work)
+    again = documents_from_table(spark, f"{landed}/all", model, work)
+    n = spark.read.parquet(f"{sf_small}/fan_posts.parquet").count()
+    assert first.count() == again.count() == n
+    stamps = again.select("metadata.processed_at").distinct().count()
+    assert stamps >= 2  # one processing time per micro-batch
+    batch_docs = plan.fan_post_documents(spark, sf_small)
+    cols = ["text", "sentiment", "lang"]
+    pick = lambda d: d.select(F.col("tweet.text").alias("text"), F.col("tweet.sentiment").alias("sentiment"),
+                              F.col("metadata.detected_language").alias("lang"))
+    assert normalized_rows(pick(again).collect(), cols) == normalized_rows(pick(batch_docs).collect(), cols)
