@@ -133,7 +133,7 @@ def lap_events(laps: DataFrame, race_sessions: DataFrame, coordinates: DataFrame
     s = race_sessions.select("session_key", "meeting_key", F.col("year").alias("_year"),
                              F.col("date_start").alias("date"),
                              F.col("circuit_short_name").alias("circuit"))
-    s = s.join(coordinates, "meeting_key", "left")
+    s = dimension_join(s, coordinates, "meeting_key", "left")
     r = roster.select("driver_number", F.col("name_acronym").alias("driver"),
                       F.col("team_name").alias("constructor"))
     joined = dimension_join(laps, s, "session_key")
