@@ -122,3 +122,42 @@ def test_file_readers(spark):
     sinks.write_lines(lines, f"{work}/stats")
     back = files.read_stats_text(spark, f"{work}/stats").first()
     assert (back.driver, back.avg_lap_time) == ("AAA", 91.0)
+
+
+def test_feed_tagging_union_and_label_pairing(spark):
+    from paddock.operators import features as feats
+    from paddock.operators import weather as W
+    # Made-up weather records for the test.
+    cur = spark.createDataFrame([(1.0, 2.0, '{"main": {"temp": 280}}')], "lat double, lon double, body string")
+    fc = spark.createDataFrame([(3.0, 4.0, 0)], "lat double, lon double, period_index int")
+    merged = W.union_feeds(W.tag_feed(cur, "current"), W.tag_feed(fc, "forecast_period"),
+                           W.tag_feed(cur, "current"))
+    rows = merged.collect()
+    assert [r.data_type for r in rows] == ["current", "forecast_period", "current"]
+    assert rows[1].body is None and rows[0].circuit_coords.lat == 1.0
+    test = spark.createDataFrame([(1, "test", None), (2, "test", None)],
+                                 "row_id bigint, subset string, lapTime_ms int")
+    labels = spark.createDataFrame([(2, 91000)], "row_id bigint, lapTime_ms int")
+    got = {r.row_id: r.lapTime_ms for r in feats.attach_labels(test, labels).collect()}
+    assert got == {1: None, 2: 91000}
+
+
+def test_form_table_from_jdbc_and_snapshots(spark):
+    from paddock.sources import files
+    db = tempfile.mkdtemp(prefix="paddock-derby-") + "/form"
+    url = f"jdbc:derby:{db};create=true"
+    _derby(spark, url, "CREATE TABLE historical_averages (driver_name VARCHAR(20), "
+                       "constructor_name VARCHAR(40), driver_avg DOUBLE, constructor_avg DOUBLE)")
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made-up form rows for the test.
+    rows = spark.createDataFrame([("VER", "Red", 1.5, 2.0)], "driver_name string, "
+                                 "constructor_name string, driver_avg double, constructor_avg double")
+    sinks.jdbc_append(rows, url, "historical_averages", props)
+    form = files.read_form_jdbc(spark, url, "historical_averages", props).collect()
+    assert [(r.driver_name, r.driver_avg) for r in form] == [("VER", 1.5)]
+    work = tempfile.mkdtemp(prefix="paddock-snap-")
+    with open(f"{work}/laps.json", "w") as f:
+        f.write('{"session_key": 9, "driver_number": 44, "lap_number": 3, "lap_time_ms": 90123, '
+                '"extra": 1}\n')
+    snap = files.read_snapshots(spark, f"{work}/laps.json", "lap_records").collect()
+    assert snap[0].lap_time_ms == 90123 and snap[0].position is None
