@@ -39,6 +39,11 @@ SEQUENCE_LENGTH = 5
 DROPPED_COLUMNS = ("date", "time")
 
 
+def training_table(laps: DataFrame) -> DataFrame:
+    """The lap table without the columns that are never features (date and time)."""
+    return laps.drop(*DROPPED_COLUMNS)
+
+
 def _category_value(col: str):
     return F.coalesce(F.col(col).cast("string"), F.lit(MISSING_CATEGORY))
 
