@@ -161,3 +161,21 @@ def test_form_table_from_jdbc_and_snapshots(spark):
                 '"extra": 1}\n')
     snap = files.read_snapshots(spark, f"{work}/laps.json", "lap_records").collect()
     assert snap[0].lap_time_ms == 90123 and snap[0].position is None
+
+
+def test_archive_keeps_empty_key_parts_and_documents_store(spark, sf_small):
+    from paddock.plans import loads
+    # Made-up sheet with an empty event part in its key.
+    lines = spark.createDataFrame([("2023", "", "R", 1, "h"), ("2023", "", "R", 2, "x\r")],
+                                  "year string, event string, session_type string, "
+                                  "line_no int, line string")
+    root = tempfile.mkdtemp(prefix="paddock-archive-") + "/lake"
+    sinks.write_session_archive(lines, root)
+    back = sorted(tuple(r) for r in sinks.read_session_archive(spark, root).collect())
+    assert back == [("2023", "", "R", 1, "h"), ("2023", "", "R", 2, "x\r")]
+    work = tempfile.mkdtemp(prefix="paddock-docs-")
+    n = loads.store_documents(spark, sf_small, f"{work}/docs")
+    stored = spark.read.json(f"{work}/docs")
+    assert n == stored.count() and set(stored.columns) == {"user", "tweet", "metadata"}
+    loads.publish_post_messages(spark, sf_small, path=f"{work}/msgs")
+    assert spark.read.json(f"{work}/msgs").count() == n
