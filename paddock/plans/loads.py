@@ -15,18 +15,23 @@ from paddock.sources import sinks
 from paddock.sources.tables import load
 
 
-def archive_sessions(spark: SparkSession, root: str, lake: str, quarantine: str) -> int:
+def archive_sessions(spark: SparkSession, root: str, lake: str, quarantine: str) -> dict:
     """Archive the current sheet of every session as text and quarantine the rejects.
 
     Only the sessions present are replaced, so rerunning over the same
-    messages leaves the archive unchanged.
+    messages leaves the archive unchanged. Returns the row counts of the load:
+    sessions and lines archived, messages quarantined.
     """
     messages = load(spark, root, "session_payloads")
     lines = archive.session_archive_lines(messages)
     sinks.write_session_archive(lines, lake)
     rejects = archive.rejected_messages(messages)
     rejects.write.mode("overwrite").parquet(quarantine)
-    return lines.select("year", "event", "session_type").distinct().count()
+    written = sinks.read_session_archive(spark, lake)
+    counts = written.agg(F.countDistinct("year", "event", "session_type").alias("sessions"),
+                         F.count(F.lit(1)).alias("lines")).first()
+    return {"sessions": counts.sessions, "lines": counts.lines,
+            "rejects": spark.read.parquet(quarantine).count()}
 
 
 def write_typed_laps(spark: SparkSession, root: str, path: str) -> None:

@@ -85,8 +85,8 @@ def test_loads_write_their_stores(spark, sf_small):
     from paddock.plans import loads
     work = tempfile.mkdtemp(prefix="paddock-loads-")
     n = loads.archive_sessions(spark, sf_small, f"{work}/lake", f"{work}/quarantine")
-    assert n == sinks.read_session_archive(spark, f"{work}/lake").select(
-        "year", "event", "session_type").distinct().count()
+    assert n["lines"] == history.session_archive(spark, sf_small).count()
+    assert n["rejects"] == history.routed_message_rejects(spark, sf_small).count()
     assert loads.archive_sessions(spark, sf_small, f"{work}/lake", f"{work}/quarantine") == n
     loads.publish_weather(spark, sf_small, path=f"{work}/weather_msgs")
     msg = json.loads(spark.read.json(f"{work}/weather_msgs").first().value)
