@@ -37,3 +37,16 @@ def test_plans_have_no_python_evaluation(spark, sf_small, job, capsys):
     plan = capsys.readouterr().out
     assert "Physical Plan" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dimension_join_falls_back_beyond_the_limit(spark, sf_small, capsys):
+    from paddock.operators.joins import dimension_join
+    laps = spark.read.parquet(f"{sf_small}/lap_records.parquet").select("driver_number", "lap_number")
+    roster = spark.read.parquet(f"{sf_small}/race_drivers.parquet").select(
+        "driver_number", "name_acronym").dropDuplicates(["driver_number"])
+    small = dimension_join(laps, roster, "driver_number")
+    big = dimension_join(laps, roster, "driver_number", max_rows=0)
+    cols = small.columns
+    assert normalized_rows(small.collect(), cols) == normalized_rows(big.select(*cols).collect(), cols)
+    small.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
