@@ -183,7 +183,8 @@ def order_index(df: DataFrame, keys=SEQUENCE_KEYS) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
