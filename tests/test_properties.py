@@ -50,3 +50,22 @@ def test_dimension_join_falls_back_beyond_the_limit(spark, sf_small, capsys):
     assert normalized_rows(small.collect(), cols) == normalized_rows(big.select(*cols).collect(), cols)
     small.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_mid):
+    from compare import compare, duck_tables
+    from paddock.plans.oracle import reference_sql
+    from paddock.plans import schedule
+    jobs = {"past_events": schedule.past_events, "loadable_sessions": schedule.loadable_sessions,
+            "fan_post_interarrival": posts.fan_post_interarrival,
+            "forecast_periods": weather.forecast_periods}
+    con = duck_tables(sf_mid)
+    con.execute("SET TimeZone = 'Asia/Tokyo'")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name, job in jobs.items():
+            ok, msg = compare(job(spark, sf_mid), con, reference_sql(name))
+            assert ok, f"{name}: {msg}"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
