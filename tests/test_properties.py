@@ -69,3 +69,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_mid):
             assert ok, f"{name}: {msg}"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ingest_report_laws(spark, sf_mid):
+    from paddock.plans import schedule
+    rows = schedule.session_ingest_report(spark, sf_mid).collect()
+    seasons = [r for r in rows if r.year is not None]
+    overall = [r for r in rows if r.year is None]
+    assert len(overall) == 1 and seasons
+    assert all(r.landed <= r.planned and r.missing == r.planned - r.landed for r in rows)
+    assert overall[0].planned == sum(r.planned for r in seasons)
+    assert overall[0].landed == sum(r.landed for r in seasons)
