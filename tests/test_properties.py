@@ -80,3 +80,16 @@ def test_ingest_report_laws(spark, sf_mid):
     assert all(r.landed <= r.planned and r.missing == r.planned - r.landed for r in rows)
     assert overall[0].planned == sum(r.planned for r in seasons)
     assert overall[0].landed == sum(r.landed for r in seasons)
+
+
+def test_category_code_and_scaling_laws(spark, odd):
+    codes = training.category_codes(spark, odd)
+    per_col = codes.groupBy("column_name").agg(F.min("code").alias("lo"), F.max("code").alias("hi"),
+                                               F.count(F.lit(1)).alias("k"),
+                                               F.countDistinct("code").alias("d")).collect()
+    assert {r.column_name for r in per_col} == {"race", "circuit", "driver", "constructor"}
+    assert all(r.lo == 0 and r.hi == r.k - 1 and r.d == r.k for r in per_col)
+    scaled = training.minmax_scaled_features(spark, odd).join(
+        spark.read.parquet(f"{odd}/lap_features.parquet").select("row_id", "subset"), "row_id")
+    train = scaled.filter((F.col("subset") == "train") & F.col("scaled").isNotNull())
+    assert train.filter((F.col("scaled") < 0) | (F.col("scaled") > 1)).count() == 0
