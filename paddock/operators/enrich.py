@@ -48,7 +48,7 @@ def session_meetings(sessions: DataFrame, meetings: DataFrame) -> DataFrame:
         F.col("circuit_altitude").alias("altitude"))
     s = session_records(sessions).select("session_key", "meeting_key", "year", "session_type",
                                          "session_name", "date_start")
-    return s.join(m, "meeting_key").select(
+    return dimension_join(s, m, "meeting_key").select(
         "session_key", "meeting_key", "year", "session_type", "session_name", "date_start",
         "circuit_short_name", "meeting_name", "latitude", "longitude", "altitude")
 
