@@ -171,11 +171,11 @@ def _postings(sets: DataFrame, leaders: DataFrame) -> DataFrame:
 def _possible(a: str, b: str):
     """Whether two entries of one shingle can belong to documents that are similar enough.
 
-    The k-th shared shingle at place p leaves ``size - p - 1`` later ones to share.
+    The first shingle that two sets share, at place p of one, leaves that one at most
+    ``size - p`` shared shingles. So a pair that is similar passes at its first shared one.
     """
     least, of = LIMIT
-    overlap = (F.least(f"{a}.matches", f"{b}.matches")
-               + F.least(F.col(f"{a}.size") - F.col(f"{a}.place") - 1, F.col(f"{b}.size") - F.col(f"{b}.place") - 1))
+    overlap = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
     return ((F.col(f"{a}.doc_id") != F.col(f"{b}.doc_id"))
             & (F.col(f"{a}.size") * of >= F.col(f"{b}.size") * least)
             & (F.col(f"{b}.size") * of >= F.col(f"{a}.size") * least)
@@ -239,9 +239,14 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     once = (F.col("y.component") == F.col("y.top")) | (F.col("x.component") < F.col("y.component"))
     across = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                      & once & _possible("x", "y"))
-              .groupBy(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-              .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("needed"))
-              .filter("shared >= needed"))
+              .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+              .distinct())
+    prefixes = open_entries.groupBy("doc_id").agg(F.first("matches").alias("matches"),
+                                                  F.collect_set("token").alias("tokens"))
+    for side in ("a", "b"):
+        across = across.join(prefixes.select(F.col("doc_id").alias(side), F.col("matches").alias(f"matches_{side}"),
+                                             F.col("tokens").alias(f"tokens_{side}")), side)
+    across = across.filter(F.size(F.array_intersect("tokens_a", "tokens_b")) >= F.least("matches_a", "matches_b"))
     links = first.unionByName(_verified(across, texts)).unionByName(copies)
     components = connected_components(links)
     return (sets.select("doc_id", "n_shingles")
