@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import arrays
 from paddock.llm.components import connected_components
+from paddock.llm.counters import corpus_counters
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -33,7 +34,6 @@ SHINGLE_WORDS = 5
 LIMIT = (75, 100)
 # Counters of the document-frequency table; its size is fixed, whatever the corpus.
 COUNTERS = 1 << 22
-_PARTS = 64
 # The prefix is lengthened while more candidates than this are expected, up to MOST_MATCHES.
 CANDIDATES = 32
 MOST_MATCHES = 6
@@ -65,33 +65,11 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     Every document is counted. The table serves as the global order of shingles
     only: a shared counter costs time, never a result.
     """
-    def count(batches):
-        table = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for found in shingle_sets(batch.column("text")):
-                np.add.at(table, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-        yield from packed(enumerate(table.reshape(_PARTS, -1)))
+    def fill(table, batch):
+        for found in shingle_sets(batch.column("text")):
+            np.add.at(table, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
 
-    def packed(parts):
-        for part, counts in parts:
-            counts = counts.astype(np.min_scalar_type(int(counts.max())))
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
-                                              "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, raw in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                counts = np.frombuffer(raw, dtype=f"u{len(raw) // (COUNTERS // _PARTS)}")
-                sums[part] = sums.get(part, 0) + counts.astype(np.int64)
-        yield from packed(sums.items())
-
-    kind = "part int, counts binary"
-    total = docs.select("text").mapInArrow(count, kind).repartition(_PARTS, "part").mapInArrow(add, kind)
-    table = np.zeros((_PARTS, COUNTERS // _PARTS), dtype=np.float32)
-    for part, raw in total.collect():
-        table[part] = np.frombuffer(raw, dtype=f"u{len(raw) // (COUNTERS // _PARTS)}")
-    return table.reshape(-1)
+    return corpus_counters(docs.select("text"), fill, COUNTERS)
 
 
 def adaptive_prefix(found: np.ndarray, frequencies: np.ndarray, usual: float) -> tuple[np.ndarray, int, int]:
