@@ -81,7 +81,8 @@ def _parse(docs: DataFrame) -> DataFrame:
 def _judged(parsed: DataFrame) -> DataFrame:
     """Per document: triggers whose whole phrase is repeated, and those to be looked into."""
     same_phrase, same_trigger = Window.partitionBy("trigger", "phrase"), Window.partitionBy("trigger")
-    first = parsed.withColumn("first", F.min("doc_id").over(same_phrase))
+    # Dealt by trigger, the rows serve both windows without a second shuffle.
+    first = parsed.repartition("trigger").withColumn("first", F.min("doc_id").over(same_phrase))
     repeated = F.col("first") < F.col("doc_id")
     seen = first.withColumn("seen", F.min("doc_id").over(same_trigger) < F.max(
         F.when(~repeated, F.col("doc_id"))).over(same_trigger))
