@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after a leading comma: a quoted run (with "" as an escaped quote)
-# or any text up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a leading comma: a quoted run (with "" as an escaped quote,
+# and what follows it) or any text up to the next comma. The possessive loops never
+# backtrack, so the length of a field has no effect on the stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -24,9 +26,8 @@ def csv_fields(line: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(QUOTED_PATTERN), F.concat(inner, F.regexp_extract(field, QUOTED_PATTERN, 2))).otherwise(field)
 
 
 def field(fields: Column, i: int) -> Column:

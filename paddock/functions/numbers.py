@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INF = float("inf")
+EXACT_BELOW = 1e12
 
 # Text that reads as a number: a plain decimal with optional sign, fraction and
 # exponent, or the words nan / inf / infinity, with white space around it.
@@ -24,36 +25,32 @@ def is_finite(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(INF))
 
 
-def micros(col: Column | str) -> Column:
-    """Seconds as a whole number of microseconds, wide enough never to overflow a sum."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c * F.lit(1_000_000)).cast("decimal(38,0)")
-
-
 def _int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def mean_half_up_3(sum_micros: Column, n: Column) -> Column:
-    """Exact mean in seconds, rounded half away from zero to 3 decimals.
+def mean_half_up_3(col: Column | str) -> Column:
+    """Aggregate: mean of finite seconds, rounded once, half away from zero, to 3 decimals.
 
-    Takes the sum of microsecond values and the count. Integer division on
-    decimals is exact, so the result does not depend on how partial sums were
-    combined across partitions.
+    Values are summed as decimals with ten places, so the result does not depend on how
+    partial sums were combined. A group with a value of ``EXACT_BELOW`` or more, which no
+    decimal sum could hold, has the mean of its doubles.
     """
-    s = sum_micros.cast("decimal(38,0)")
-    nd = n.cast("decimal(38,0)")
-    den = nd * F.lit(2000)
-    half = nd * F.lit(1000)
-    up = _int_div(F.abs(s) * F.lit(2) + half, den)
-    thousandths = F.when(s >= 0, up).otherwise(-up)
-    return (thousandths.cast("decimal(38,0)") / F.lit(1000)).cast("double")
+    c = F.col(col) if isinstance(col, str) else col
+    fits = F.abs(c) < EXACT_BELOW
+    total, n = F.sum(F.when(fits, c).cast("decimal(22,10)")), F.count(c)
+    thousandths = _int_div(F.abs(total) * F.lit(2000) + n, n * F.lit(2))
+    exact = F.when(total < 0, -thousandths).otherwise(thousandths) / F.lit(1000.0)
+    return F.when(F.min(fits), exact).otherwise(F.round(F.avg(c), 3))
 
 
 def three_decimals_text(col: Column | str) -> Column:
-    """A number written with exactly three decimals, rounded half up, no grouping."""
+    """A number written with exactly three decimals, rounded half up, no grouping.
+
+    A number too large for that is written in scientific notation.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("decimal(38,3)").cast("string")
+    return F.coalesce(c.try_cast("decimal(38,3)").cast("string"), c.cast("string"))
 
 
 def seconds_to_millis(col: Column | str) -> Column:

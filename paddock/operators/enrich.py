@@ -15,7 +15,6 @@ from paddock.functions.numbers import seconds_to_millis
 from paddock.functions.text import normalize_name
 from paddock.functions.times import processing_time_iso
 from paddock.operators.dedup import nulls_last, pick_one_per_key
-from paddock.operators.joins import dimension_join
 
 # Fallback form when a (driver, constructor) pair has no row in the form table.
 MISSING_FORM = (15.0, 10.0)
@@ -48,7 +47,7 @@ def session_meetings(sessions: DataFrame, meetings: DataFrame) -> DataFrame:
         F.col("circuit_altitude").alias("altitude"))
     s = session_records(sessions).select("session_key", "meeting_key", "year", "session_type",
                                          "session_name", "date_start")
-    return dimension_join(s, m, "meeting_key").select(
+    return s.join(m, "meeting_key").select(
         "session_key", "meeting_key", "year", "session_type", "session_name", "date_start",
         "circuit_short_name", "meeting_name", "latitude", "longitude", "altitude")
 
@@ -66,7 +65,7 @@ def match_circuit(df: DataFrame, name_col: str, circuits: DataFrame) -> DataFram
     """Adds ``circuit_id``: the circuit whose alias equals the normalised name, or null."""
     aliases = circuit_aliases(circuits)
     keyed = df.withColumn("_alias", normalize_name(name_col))
-    return (dimension_join(keyed, aliases.withColumnRenamed("alias", "_alias"), "_alias", "left")
+    return (keyed.join(aliases.withColumnRenamed("alias", "_alias"), "_alias", "left")
             .drop("_alias"))
 
 
@@ -85,7 +84,7 @@ def meeting_coordinates(meetings: DataFrame, circuits: DataFrame) -> DataFrame:
     matched = match_circuit(m, "circuit_short_name", circuits)
     coords = circuits.select(F.col("id").alias("circuit_id"), F.col("lat").alias("c_lat"),
                              F.col("lon").alias("c_lon"), F.col("alt").alias("c_alt"))
-    joined = dimension_join(matched, coords, "circuit_id", "left")
+    joined = matched.join(coords, "circuit_id", "left")
     gap = (F.col("circuit_latitude").isNull() | F.col("circuit_longitude").isNull()
            | F.col("circuit_altitude").isNull())
     fill = gap & F.col("circuit_id").isNotNull()
@@ -133,12 +132,12 @@ def lap_events(laps: DataFrame, race_sessions: DataFrame, coordinates: DataFrame
     s = race_sessions.select("session_key", "meeting_key", F.col("year").alias("_year"),
                              F.col("date_start").alias("date"),
                              F.col("circuit_short_name").alias("circuit"))
-    s = dimension_join(s, coordinates, "meeting_key", "left")
+    s = s.join(coordinates, "meeting_key", "left")
     r = roster.select("driver_number", F.col("name_acronym").alias("driver"),
                       F.col("team_name").alias("constructor"))
-    joined = dimension_join(laps, s, "session_key")
-    joined = dimension_join(joined, r, "driver_number")
-    joined = dimension_join(joined, pit_times, ["session_key", "driver_number", "lap_number"], "left")
+    joined = laps.join(s, "session_key")
+    joined = joined.join(r, "driver_number")
+    joined = joined.join(pit_times, ["session_key", "driver_number", "lap_number"], "left")
     pit_out = F.col("pit_out_time")
     return joined.select(
         join_key("_year", "session_key", "driver_number", "lap_number").alias("id"),
@@ -172,24 +171,24 @@ def form_records(form: DataFrame) -> DataFrame:
                             columns=["driver_avg", "constructor_avg"])
 
 
-def attach_form(pairs: DataFrame, form: DataFrame | None) -> DataFrame:
-    """Adds average finishing positions of driver and team to each pair.
+def attach_form(rows: DataFrame, form: DataFrame | None) -> DataFrame:
+    """Adds average finishing positions of driver and team to each row.
 
     A matching form row gives its values (nulls kept); no match gives the
-    missing-form defaults; with no table at all every pair gets the fixed
-    no-table values.
+    missing-form defaults; a null driver or team matches nothing. With no
+    table at all every row gets the fixed no-table values.
     """
     if form is None:
-        return pairs.select("driver", "constructor",
-                            F.lit(NO_TABLE_FORM[0]).alias("avgDriverFinish"),
-                            F.lit(NO_TABLE_FORM[1]).alias("avgConstructorFinish"))
+        return rows.select("*",
+                           F.lit(NO_TABLE_FORM[0]).alias("avgDriverFinish"),
+                           F.lit(NO_TABLE_FORM[1]).alias("avgConstructorFinish"))
     f = form_records(form).select(
         F.col("driver_name").alias("driver"), F.col("constructor_name").alias("constructor"),
         "driver_avg", "constructor_avg", F.lit(True).alias("_hit"))
-    joined = dimension_join(pairs, f, ["driver", "constructor"], "left")
+    joined = rows.join(f, ["driver", "constructor"], "left")
     hit = F.col("_hit").isNotNull()
     return joined.select(
-        "driver", "constructor",
+        *rows.columns,
         F.when(hit, F.col("driver_avg")).otherwise(F.lit(MISSING_FORM[0])).alias("avgDriverFinish"),
         F.when(hit, F.col("constructor_avg")).otherwise(F.lit(MISSING_FORM[1]))
         .alias("avgConstructorFinish"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import dimension_join
 from paddock.session import checkpoint_root
 
 CATEGORY_COLUMNS = ("race", "circuit", "driver", "constructor")
@@ -69,8 +68,8 @@ def apply_category_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
     for c in CATEGORY_COLUMNS:
         table = codes.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"{c}_code"))
-        out = dimension_join(out.withColumn(f"_{c}_value", _category_value(c)), table,
-                             f"_{c}_value", "left").drop(f"_{c}_value")
+        out = (out.withColumn(f"_{c}_value", _category_value(c)).join(table, f"_{c}_value", "left")
+               .drop(f"_{c}_value"))
         out = out.withColumn(f"{c}_code", F.coalesce(f"{c}_code", F.lit(UNSEEN_CODE)))
     return out
 
@@ -130,11 +129,9 @@ def with_scaled(laps: DataFrame, stats: DataFrame, columns=SCALED_COLUMNS,
                 suffix: str = "_scaled") -> DataFrame:
     """Adds ``<column><suffix>`` = (x - min) / (max - min), 0 for a constant column.
 
-    The statistics are a single row, joined to every lap by broadcast on a
-    constant key.
+    The statistics are a single row, which is sent to every task.
     """
-    keyed = laps.withColumn("_one", F.lit(1))
-    joined = keyed.join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    joined = laps.join(F.broadcast(stats))
     for c in columns:
         lo, hi, x = F.col(f"{c}_min"), F.col(f"{c}_max"), F.col(c).cast("double")
         joined = joined.withColumn(

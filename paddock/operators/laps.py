@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.csv import csv_fields
-from paddock.functions.numbers import (is_finite, mean_half_up_3, micros, read_number,
+from paddock.functions.numbers import (is_finite, mean_half_up_3, read_number,
                                        three_decimals_text)
 from paddock.functions.times import parse_lap_clock
 from paddock.operators.archive import first_line, sheet_lines
@@ -74,12 +74,12 @@ def lap_stats(laps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
     One aggregation with two grouping sets: the scan is expanded once and
     shuffled once, with partial aggregation before the shuffle. Means are exact
-    (summed in microseconds as decimals) and rounded half up to 3 decimals.
+    (summed as decimals) and rounded once, half up, to 3 decimals.
     ``by`` adds leading grouping columns (for example the session key parts).
     """
     keys = [*by, "driver"]
     agg = (laps.groupingSets([[*keys, "compound"], keys], *keys, "compound")
-           .agg(F.sum(micros("lap_time")).alias("s"), F.count(F.lit(1)).alias("lap_count"),
+           .agg(mean_half_up_3("lap_time").alias("avg_lap_time"), F.count(F.lit(1)).alias("lap_count"),
                 F.min("lap_time").alias("fastest_lap_time"),
                 F.grouping("compound").alias("g")))
     is_total = F.col("g") == 1
@@ -87,7 +87,7 @@ def lap_stats(laps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         *keys,
         F.when(is_total, F.lit(TOTAL_COMPOUND)).otherwise(F.col("compound")).alias("compound"),
         is_total.alias("is_total"),
-        mean_half_up_3(F.col("s"), F.col("lap_count")).alias("avg_lap_time"),
+        "avg_lap_time",
         "fastest_lap_time", "lap_count")
 
 
@@ -132,11 +132,11 @@ def result_lap_stats(result_laps: DataFrame) -> DataFrame:
     """Per driver, an 'UNKNOWN' and an 'ALL' row with equal mean, fastest and count."""
     agg = (result_laps.filter(is_finite("LapTimeSeconds"))
            .groupBy(F.col("Driver").alias("driver"))
-           .agg(F.sum(micros("LapTimeSeconds")).alias("s"),
+           .agg(mean_half_up_3("LapTimeSeconds").alias("avg_lap_time"),
                 F.count(F.lit(1)).alias("lap_count"),
                 F.min("LapTimeSeconds").alias("fastest_lap_time")))
     return agg.select(
         "driver",
         F.explode(F.array(F.lit(UNKNOWN_COMPOUND), F.lit(TOTAL_COMPOUND))).alias("compound"),
-        mean_half_up_3(F.col("s"), F.col("lap_count")).alias("avg_lap_time"),
+        "avg_lap_time",
         "fastest_lap_time", "lap_count")

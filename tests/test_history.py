@@ -15,25 +15,25 @@ def messages(spark, rows):
 
 
 # A made-up race result sheet for the tests.
-RESULT_SHEET = "driver,position,time\nVerstappen,1,1:29.876\nHamilton,2,1:30.123\n"
+RESULT_SHEET = "driver,position,time\nCalder,1,1:31.250\nBrandt,2,1:32.500\n"
 
 
 def test_golden_result_chain(spark):
-    cur = archive.current_messages(messages(spark, [("2023_Silverstone_race", RESULT_SHEET, 0, 0, 0)]))
+    cur = archive.current_messages(messages(spark, [("2023_Norddamm_race", RESULT_SHEET, 0, 0, 0)]))
     results = laps.result_sheet_laps(cur)
     as_laps = results.select(F.col("Driver").alias("driver"),
                              F.lit("UNKNOWN").alias("compound"),
                              F.col("LapTimeSeconds").alias("lap_time"))
     lines = sorted(r.line for r in laps.stats_text_lines(laps.lap_stats(as_laps)).collect())
-    assert lines == ["Hamilton,ALL,90.123,90.123", "Hamilton,UNKNOWN,90.123,90.123",
-                     "Verstappen,ALL,89.876,89.876", "Verstappen,UNKNOWN,89.876,89.876"]
+    assert lines == ["Brandt,ALL,92.500,92.500", "Brandt,UNKNOWN,92.500,92.500",
+                     "Calder,ALL,91.250,91.250", "Calder,UNKNOWN,91.250,91.250"]
 
 
 def test_result_lap_stats_pairs(spark):
-    cur = archive.current_messages(messages(spark, [("2023_Silverstone_race", RESULT_SHEET, 0, 0, 0)]))
+    cur = archive.current_messages(messages(spark, [("2023_Norddamm_race", RESULT_SHEET, 0, 0, 0)]))
     rows = {(r.driver, r.compound): r for r in laps.result_lap_stats(laps.result_sheet_laps(cur)).collect()}
-    assert rows[("Hamilton", "ALL")].avg_lap_time == rows[("Hamilton", "UNKNOWN")].avg_lap_time == 90.123
-    assert rows[("Verstappen", "ALL")].lap_count == 1
+    assert rows[("Brandt", "ALL")].avg_lap_time == rows[("Brandt", "UNKNOWN")].avg_lap_time == 92.500
+    assert rows[("Calder", "ALL")].lap_count == 1
 
 
 def test_lap_stats_groups_and_totals(spark):
@@ -102,10 +102,10 @@ def test_typed_session_laps(spark):
 
 
 def test_results_skip_bad_clocks(spark):
-    sheet = "driver,position,time\nA,1,1:29.876\nB,2,DNF\nC,3,\nD,4,89.876\nE,5,1:02:03.4\n"
+    sheet = "driver,position,time\nA,1,1:31.250\nB,2,DNF\nC,3,\nD,4,91.250\nE,5,1:02:03.4\n"
     cur = archive.current_messages(messages(spark, [("2023_A_race", sheet, 0, 0, 0)]))
     got = [(r.Driver, r.LapTimeSeconds) for r in laps.result_sheet_laps(cur).collect()]
-    assert got == [("A", 89.876)]
+    assert got == [("A", 91.250)]
 
 
 def test_archive_paths_round_trip(spark):
@@ -113,3 +113,19 @@ def test_archive_paths_round_trip(spark):
     rows = archive.archive_paths(msgs, "/lake").collect()
     assert [(r.msg_key, r.path) for r in rows] == [("2023_Abu Dhabi_R", "/lake/2023/Abu Dhabi/R.csv")]
     assert "_".join([rows[0].year, rows[0].event, rows[0].session_type]) == rows[0].msg_key
+
+
+def test_any_field_length_and_quoting(spark):
+    from paddock.functions import csv_fields
+    long = "x" * 50_000
+    lines = [f'"{long}",2,"a ""b"", c"', '"ab"c,d', '"open,e', "", ",,"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(csv_fields("line").alias("f")).collect()
+    assert [r.f for r in rows] == [[long, "2", 'a "b", c'], ["abc", "d"], ['"open', "e"], [""], ["", "", ""]]
+
+
+def test_mean_of_extreme_and_nearly_half_times(spark):
+    times = {"half": [90.0005], "under": [90.0004999999], "large": [1e30], "larger": [1e40, 1e40], "pair": [1.0, 1.001]}
+    rows = spark.createDataFrame([(d, "SOFT", t) for d, ts in times.items() for t in ts],
+                                 "driver string, compound string, lap_time double")
+    got = {r.driver: r.avg_lap_time for r in laps.lap_stats(rows).filter("is_total").collect()}
+    assert got == {"half": 90.001, "under": 90.0, "large": 1e30, "larger": 1e40, "pair": 1.001}

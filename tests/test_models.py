@@ -40,7 +40,7 @@ def test_boosted_model_beats_mean_and_survives_reload(spark, sf_mid):
 def test_tuning_keeps_strict_improvements(spark, sf_mid):
     laps = spark.read.parquet(f"{sf_mid}/lap_features.parquet")
     grid = {"max_depth": (4, 6), "min_rows_per_leaf": (5,)}
-    best, hist = models.tune_lap_model(laps, rounds=3, max_sweeps=2, grid=grid)
+    best, hist = models.tune_lap_model(laps, models.BoostParams(max_rounds=3), max_sweeps=2, grid=grid)
     accepted = [h[4] for h in hist if h[5]]
     assert all(b < a for a, b in zip(accepted, accepted[1:]))
     assert accepted[-1] <= hist[0][4]
@@ -86,3 +86,14 @@ def test_sequences_index_path_equals_window_path(spark, sf_mid, odd):
         b = feats.lap_sequences(laps, max_window_rows=0)
         from compare import normalized_rows
         assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
+
+
+def test_first_trees_predict_like_a_shorter_fit(spark, sf_small):
+    rows = feats.training_table(spark.read.parquet(f"{sf_small}/lap_features.parquet"))
+    codes = feats.fit_category_codes(rows)
+    fit = models.model_input(feats.feature_vectors(feats.apply_category_codes(
+        models.split_training(rows)[0], codes))).cache()
+    params = models.BoostParams(max_depth=3)
+    kept = models.first_trees(models.regressor(params, 5).fit(fit), 3).transform(fit).select("row_id", "prediction")
+    short = models.regressor(params, 3).fit(fit).transform(fit).select("row_id", "prediction")
+    assert kept.exceptAll(short).count() == 0

@@ -39,17 +39,20 @@ def test_plans_have_no_python_evaluation(spark, sf_small, job, capsys):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_dimension_join_falls_back_beyond_the_limit(spark, sf_small, capsys):
-    from paddock.operators.joins import dimension_join
-    laps = spark.read.parquet(f"{sf_small}/lap_records.parquet").select("driver_number", "lap_number")
-    roster = spark.read.parquet(f"{sf_small}/race_drivers.parquet").select(
-        "driver_number", "name_acronym").dropDuplicates(["driver_number"])
-    small = dimension_join(laps, roster, "driver_number")
-    big = dimension_join(laps, roster, "driver_number", max_rows=0)
-    cols = small.columns
-    assert normalized_rows(small.collect(), cols) == normalized_rows(big.select(*cols).collect(), cols)
-    small.explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
+def test_dimension_changes_from_outside_are_seen(spark, tmp_path):
+    import pandas as pd
+    from paddock.operators import enrich
+    form = lambda average: pd.DataFrame({"driver_name": ["AAA"], "constructor_name": ["Team"], "driver_avg": [average],
+                                         "constructor_avg": [2.0]})
+    laps_ = spark.createDataFrame([("AAA", "Team"), ("BBB", None)], "driver string, constructor string")
+    seen = []
+    for n, average in enumerate((4.0, 3.0)):
+        form(average).to_parquet(tmp_path / f"part-{n}.parquet")
+        rows = enrich.attach_form(laps_, spark.read.parquet(str(tmp_path))).collect()
+        seen.append({r.driver: (r.avgDriverFinish, r.avgConstructorFinish) for r in rows})
+    assert seen[0]["AAA"] == (4.0, 2.0) and seen[1]["AAA"] == (3.0, 2.0)
+    # A missing team matches no form row and gets the defaults.
+    assert seen[1]["BBB"] == (enrich.MISSING_FORM[0], enrich.MISSING_FORM[1])
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf_mid):

@@ -105,9 +105,9 @@ def test_file_readers(spark):
     work = tempfile.mkdtemp(prefix="paddock-files-")
     # Made-up race results and circuit list for the test.
     with open(f"{work}/race.csv", "w") as f:
-        f.write("driver,position,time\nVerstappen,1,1:29.876\n\"Pérez, S\",2,1:30.123\n")
+        f.write("driver,position,time\nCalder,1,1:31.250\n\"Pérez, S\",2,1:32.500\n")
     rows = files.read_csv(spark, f"{work}/race.csv", files.RACE_RESULT_SCHEMA).collect()
-    assert [(r.driver, r.time) for r in rows] == [("Verstappen", "1:29.876"), ("Pérez, S", "1:30.123")]
+    assert [(r.driver, r.time) for r in rows] == [("Calder", "1:31.250"), ("Pérez, S", "1:32.500")]
     with open(f"{work}/loc.json", "w") as f:
         f.write('[{"id": "it-1922", "name": "Monza", "location": "Monza", "lon": 9.28, '
                 '"lat": 45.62, "alt": 162.0, "zoom": 14}, {"id": "x", "name": "X", '

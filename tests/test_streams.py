@@ -80,8 +80,10 @@ def test_event_stream_equals_batch_and_dedup(spark, sf_small):
     want = (polled.join(earliest, ["id", "polled_at"]).drop("timestamp", "polled_at")
             .dropDuplicates(["id"]))
     got = dedup.drop("timestamp")
-    assert normalized_rows(got.select("id", "lapNumber", "carNumber").collect(), ["id", "lapNumber", "carNumber"]) == \
-        normalized_rows(want.select("id", "lapNumber", "carNumber").collect(), ["id", "lapNumber", "carNumber"])
+    # Position and lap time are what later polls revise; ties in time may keep any of the tied polls.
+    columns = ["id", "lapPosition", "lapTime_ms"]
+    assert got.select(*columns).exceptAll(polled.join(earliest, ["id", "polled_at"]).select(*columns)).count() == 0
+    assert got.count() == want.count()
 
 
 def test_weather_stream_equals_batch(spark, sf_small):
