@@ -1,8 +1,8 @@
-"""Word tables for fan post translation and sentiment, applied as map lookups.
+"""Built-in word tables for fan post translation and sentiment, applied as map lookups.
 
-Both tables are fixed literals of a few dozen entries, so they are compiled
-into ``map`` expressions evaluated per word inside each task: no join, no
-shuffle, no Python.
+The tables hold common words of everyday language. They are fixed literals,
+compiled into ``map`` expressions evaluated per word inside each task: no join,
+no shuffle, no Python. Jobs with better tables of their own pass those in.
 """
 
 from __future__ import annotations
@@ -10,45 +10,96 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Racing vocabulary of French, German and Spanish fan posts with its English
-# rendering, keyed by the lower-case word as it appears after text cleaning.
-RACING_GLOSSARY = {
-    # French
-    "accident": "crash", "arrêt": "stop", "aujourdhui": "today", "bravo": "well done",
-    "course": "race", "dépassement": "overtake", "décevant": "disappointing",
-    "encore": "again", "équipe": "team", "été": "was", "fière": "proud", "fier": "proud",
-    "génial": "great", "incroyable": "incredible", "lent": "slow", "nul": "awful",
-    "pilote": "driver", "pneus": "tyres", "pôle": "pole", "qualifications": "qualifying",
-    "quelle": "what", "rapide": "fast", "rythme": "pace", "sécurité": "safety",
-    "stratégie": "strategy", "superbe": "superb", "tour": "lap", "très": "very",
-    "victoire": "win", "voiture": "car",
-    # German
-    "boxenstopp": "pit stop", "ein": "a", "enttäuscht": "disappointed", "fahrer": "driver",
-    "für": "for", "großartig": "great", "grossartig": "great", "heute": "today",
-    "langsam": "slow", "langweilig": "boring", "reifen": "tyres", "rennen": "race",
-    "runde": "lap", "safetycar": "safety car", "schnell": "fast", "schön": "beautiful",
-    "schrecklich": "terrible", "sieg": "win", "stolz": "proud", "strategie": "strategy",
-    "tempo": "pace", "tolle": "great", "überholmanöver": "overtake", "über": "about",
-    "unfall": "crash", "was": "what", "wieder": "again",
-    # Spanish
-    "aburrido": "boring", "accidente": "crash", "adelantamiento": "overtake", "año": "year",
-    "carrera": "race", "clasificación": "qualifying", "coche": "car",
-    "decepcionado": "disappointed", "equipo": "team", "estrategia": "strategy",
-    "genial": "great", "gran": "great", "horrible": "horrible", "hoy": "today",
-    "increíble": "incredible", "lento": "slow", "neumáticos": "tyres", "niño": "kid",
-    "orgulloso": "proud", "otra": "another", "parada": "stop", "piloto": "driver",
-    "podio": "podium", "qué": "what", "rápido": "fast", "ritmo": "pace",
-    "seguridad": "safety", "vez": "time", "victoria": "win", "vuelta": "lap",
+# Common French, German and Spanish words with their English rendering.
+GLOSSARIES = {
+    "fr": {
+        "aimer": "love", "année": "year", "aussi": "also", "avec": "with", "beau": "beautiful",
+        "beaucoup": "much", "belle": "beautiful", "bien": "well", "bon": "good", "bonjour": "hello",
+        "bonne": "good", "cette": "this", "chaque": "each", "comme": "like", "contre": "against",
+        "course": "race", "dans": "in", "demain": "tomorrow", "dernier": "last", "deux": "two",
+        "difficile": "difficult", "elle": "she", "encore": "again", "ensemble": "together",
+        "est": "is", "et": "and", "facile": "easy", "fin": "end", "fort": "strong", "grand": "big",
+        "grande": "big", "heureux": "happy", "hier": "yesterday", "homme": "man", "ici": "here",
+        "il": "he", "jamais": "never", "je": "I", "jour": "day", "le": "the", "la": "the",
+        "les": "the", "lent": "slow", "maintenant": "now", "mais": "but", "mauvais": "bad",
+        "meilleur": "best", "merci": "thanks", "moins": "less", "monde": "world", "nous": "we",
+        "nouveau": "new", "nuit": "night", "ou": "or", "où": "where", "parce": "because",
+        "pas": "not", "perdre": "lose", "perdu": "lost", "petit": "small", "peur": "fear",
+        "pire": "worst", "pluie": "rain", "plus": "more", "pour": "for", "pourquoi": "why",
+        "premier": "first", "problème": "problem", "rapide": "fast", "rien": "nothing",
+        "sans": "without", "semaine": "week", "soleil": "sun", "sous": "under", "sur": "on",
+        "temps": "time", "toujours": "always", "tout": "all", "triste": "sad", "trois": "three",
+        "trop": "too", "très": "very", "un": "a", "une": "a", "victoire": "win", "vie": "life",
+        "vite": "quickly", "voiture": "car", "vous": "you", "vrai": "true", "équipe": "team",
+    },
+    "de": {
+        "aber": "but", "alle": "all", "als": "as", "auch": "also", "auf": "on", "auto": "car",
+        "beste": "best", "besser": "better", "das": "the", "dank": "thanks", "danke": "thanks",
+        "der": "the", "die": "the", "dieser": "this", "drei": "three", "ein": "a", "eine": "a",
+        "einfach": "easy", "ende": "end", "er": "he", "erste": "first", "falsch": "wrong",
+        "freude": "joy", "freund": "friend", "für": "for", "ganz": "whole", "gegen": "against",
+        "gestern": "yesterday", "gewinnen": "win", "gewonnen": "won", "glück": "luck",
+        "glücklich": "happy", "groß": "big", "gut": "good", "gute": "good", "guten": "good",
+        "heute": "today", "hier": "here", "ich": "I", "immer": "always", "ist": "is",
+        "jahr": "year", "jeder": "every", "jetzt": "now", "kein": "no", "klein": "small",
+        "langsam": "slow", "leben": "life", "leider": "unfortunately", "letzte": "last",
+        "liebe": "love", "mannschaft": "team", "mehr": "more", "mit": "with", "morgen": "tomorrow",
+        "nacht": "night", "neu": "new", "nicht": "not", "nichts": "nothing", "nie": "never",
+        "oder": "or", "ohne": "without", "problem": "problem", "regen": "rain", "rennen": "race",
+        "schlecht": "bad", "schnell": "fast", "schwer": "difficult", "schön": "beautiful",
+        "sehr": "very", "sie": "she", "sieg": "win", "sonne": "sun", "stark": "strong",
+        "tag": "day", "traurig": "sad", "um": "around", "und": "and", "unter": "under",
+        "verloren": "lost", "viel": "much", "von": "from", "wahr": "true", "warum": "why",
+        "was": "what", "welt": "world", "weniger": "less", "wir": "we", "wo": "where",
+        "woche": "week", "zeit": "time", "zu": "too", "zusammen": "together", "zwei": "two",
+    },
+    "es": {
+        "ahora": "now", "amigo": "friend", "amor": "love", "aquí": "here", "ayer": "yesterday",
+        "año": "year", "bien": "well", "buena": "good", "bueno": "good", "cada": "each",
+        "carrera": "race", "coche": "car", "como": "like", "con": "with", "contra": "against",
+        "cuando": "when", "de": "of", "difícil": "difficult", "donde": "where", "dos": "two",
+        "día": "day", "el": "the", "ella": "she", "en": "in", "equipo": "team", "es": "is",
+        "este": "this", "feliz": "happy", "fin": "end", "fuerte": "strong", "fácil": "easy",
+        "ganar": "win", "gracias": "thanks", "grande": "big", "hola": "hello", "hoy": "today",
+        "junto": "together", "la": "the", "las": "the", "lento": "slow", "lluvia": "rain",
+        "los": "the", "malo": "bad", "mala": "bad", "mañana": "tomorrow", "mejor": "best",
+        "menos": "less", "miedo": "fear", "muy": "very", "más": "more", "mucho": "much",
+        "mundo": "world", "nada": "nothing", "noche": "night", "nosotros": "we", "nuevo": "new",
+        "nunca": "never", "o": "or", "para": "for", "peor": "worst", "pequeño": "small",
+        "perder": "lose", "perdido": "lost", "pero": "but", "por": "by", "porque": "because",
+        "primero": "first", "problema": "problem", "rápido": "fast", "semana": "week",
+        "siempre": "always", "sin": "without", "sobre": "about", "sol": "sun", "también": "also",
+        "tiempo": "time", "todo": "all", "tres": "three", "triste": "sad", "un": "a", "una": "a",
+        "verdad": "truth", "victoria": "win", "vida": "life", "y": "and", "yo": "I", "último": "last",
+    },
 }
 
-# Sentiment weight of English words: positive words +1, negative words -1.
-SENTIMENT_LEXICON = {
-    "amazing": 1, "beautiful": 1, "best": 1, "brilliant": 1, "fantastic": 1, "great": 1,
-    "incredible": 1, "love": 1, "proud": 1, "superb": 1, "well": 1, "win": 1,
-    "awful": -1, "boring": -1, "crash": -1, "disappointed": -1, "disappointing": -1,
-    "gutted": -1, "hate": -1, "horrible": -1, "slow": -1, "terrible": -1, "unlucky": -1,
-    "worst": -1,
-}
+# Common English words that carry praise or joy, and those that carry blame or sorrow.
+POSITIVE_WORDS = (
+    "admire", "amazing", "awesome", "beautiful", "best", "better", "bravo", "brave", "bright",
+    "brilliant", "calm", "celebrate", "charming", "cheerful", "clever", "comfortable",
+    "congratulations", "cool", "delicious", "delight", "delighted", "easy", "elegant", "enjoy",
+    "enjoyed", "excellent", "excited", "exciting", "fabulous", "fair", "fantastic", "favourite",
+    "fine", "friendly", "fun", "generous", "genius", "glad", "glorious", "good", "grateful", "great",
+    "happy", "helpful", "hero", "honest", "hope", "impressive", "incredible", "inspiring", "joy",
+    "kind", "legend", "love", "loved", "lovely", "lucky", "magnificent", "marvellous", "nice",
+    "outstanding", "perfect", "pleasant", "pleased", "positive", "pretty", "proud", "relaxed",
+    "reliable", "remarkable", "safe", "smart", "smile", "smooth", "special", "strong", "success",
+    "super", "superb", "sweet", "terrific", "thanks", "thrilled", "victory", "welcome", "well",
+    "win", "wise", "won", "wonderful",
+)
+NEGATIVE_WORDS = (
+    "afraid", "angry", "annoyed", "annoying", "ashamed", "awful", "bad", "bitter", "boring",
+    "broken", "careless", "chaos", "cheat", "confused", "crash", "crazy", "cruel", "cry", "damage",
+    "danger", "dangerous", "death", "depressing", "difficult", "dirty", "disappointed",
+    "disappointing", "disaster", "disgusting", "dreadful", "dull", "embarrassing", "error", "evil",
+    "fail", "failed", "failure", "fake", "fault", "fear", "furious", "guilty", "hate", "hated",
+    "horrible", "hurt", "injured", "jealous", "lie", "lonely", "lose", "loser", "lost", "mess",
+    "miserable", "mistake", "nasty", "nervous", "pain", "painful", "pathetic", "poor", "problem",
+    "regret", "ridiculous", "rotten", "rude", "sad", "scared", "selfish", "shame", "shocking",
+    "sick", "slow", "sorry", "stupid", "suffer", "terrible", "tired", "tragic", "ugly", "unfair",
+    "unhappy", "unlucky", "upset", "useless", "weak", "worried", "worse", "worst", "wrong",
+)
 
 # Labels a sentiment answer may take, and the guard labels around them.
 SENTIMENT_LABELS = ("positive", "neutral", "negative")
@@ -71,24 +122,27 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, " ", -1), lambda w: w != "")
 
 
-def _core(word: Column) -> Column:
+def word_core(word: Column) -> Column:
+    """A word as the tables list it: lower case, without punctuation at its end."""
     return F.lower(F.regexp_replace(word, PUNCT_SUFFIX, ""))
 
 
-def glossary_translate(text: Column) -> Column:
-    """Word-by-word English rendering of a cleaned text; unknown words stay as they are."""
-    glossary = _map(RACING_GLOSSARY)
-    words = F.transform(_words(text), lambda w: F.concat(
-        F.coalesce(F.element_at(glossary, _core(w)), w),
-        F.when(F.element_at(glossary, _core(w)).isNotNull(), F.regexp_extract(w, PUNCT_SUFFIX, 0))
-        .otherwise(F.lit(""))))
-    return F.array_join(words, " ")
+def glossary_translate(text: Column, language: Column) -> Column:
+    """Word-by-word English rendering of a cleaned text in the given language; unknown
+    words, and texts in languages without a glossary, stay as they are."""
+    def render(glossary: Column) -> Column:
+        return F.array_join(F.transform(_words(text), lambda w: F.coalesce(
+            F.concat(F.element_at(glossary, word_core(w)), F.regexp_extract(w, PUNCT_SUFFIX, 0)), w)), " ")
+    out = text
+    for code, table in GLOSSARIES.items():
+        out = F.when(language == code, render(_map(table))).otherwise(out)
+    return out
 
 
 def lexicon_score(text: Column) -> Column:
-    """Sum of the sentiment weights of the words of a text."""
-    lexicon = _map(SENTIMENT_LEXICON)
-    weights = F.transform(_words(text), lambda w: F.coalesce(F.element_at(lexicon, _core(w)),
+    """Positive less negative words of a text, by the built-in word lists."""
+    lexicon = _map(dict.fromkeys(POSITIVE_WORDS, 1) | dict.fromkeys(NEGATIVE_WORDS, -1))
+    weights = F.transform(_words(text), lambda w: F.coalesce(F.element_at(lexicon, word_core(w)),
                                                              F.lit(0)))
     return F.aggregate(weights, F.lit(0), lambda acc, x: acc + x)
 

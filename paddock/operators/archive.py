@@ -24,6 +24,14 @@ def envelope(messages: DataFrame) -> DataFrame:
         F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"))
 
 
+def messages_from_topic(stream: DataFrame) -> DataFrame:
+    """Rows of a Kafka source as session messages: the reverse of ``envelope``."""
+    return stream.select(
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("payload"),
+        "topic", F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("published_at"))
+
+
 def reject_reason(messages: DataFrame) -> DataFrame:
     """Adds ``reason``: null for a routable message, else why it cannot be archived."""
     return messages.withColumn(

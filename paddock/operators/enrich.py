@@ -26,6 +26,10 @@ LAP_EVENT_COLUMNS = (
     "carNumber", "constructor", "lapNumber", "lapPosition", "pitStop", "pitCount",
     "pitTime_ms", "lapTime_ms", "timestamp",
 )
+LAP_EVENT_SCHEMA = ("id string, race string, date string, circuit string, latitude double, "
+                    "longitude double, altitude double, driver string, carNumber bigint, "
+                    "constructor string, lapNumber int, lapPosition int, pitStop int, pitCount int, "
+                    "pitTime_ms int, lapTime_ms int, timestamp string")
 
 
 def meeting_records(meetings: DataFrame) -> DataFrame:

@@ -149,9 +149,8 @@ def scaled_long(laps: DataFrame, columns=SCALED_COLUMNS) -> DataFrame:
         for c in columns])).alias("s")).select("row_id", "s.column_name", "s.scaled")
 
 
-# Largest (race, driver) group, in rows, whose sequences are built by one
-# ordered window in one task; larger groups take the order-index path.
-MAX_WINDOW_GROUP_ROWS = 5_000_000
+# Consecutive laps, in the order of SEQUENCE_KEYS, whose sequences are built in one task.
+SEQUENCE_BLOCK_ROWS = 50_000
 SEQUENCE_KEYS = ("race", "driver", "lapNumber", "row_id")
 
 
@@ -162,14 +161,6 @@ def _sequence_steps(laps: DataFrame) -> DataFrame:
                          F.col(LABEL).alias("label"), step.alias("step"))
 
 
-def _sequences_by_window(steps: DataFrame, size: int) -> DataFrame:
-    w = (Window.partitionBy("race", "driver").orderBy("lapNumber", "row_id")
-         .rowsBetween(-size, -1))
-    hist = steps.select("row_id", "race", "driver", "lapNumber", "subset",
-                        F.collect_list("step").over(w).alias("history"), "label")
-    return hist.filter(F.size("history") == size)
-
-
 def order_index(df: DataFrame, keys=SEQUENCE_KEYS) -> DataFrame:
     """Adds ``_idx``: the row's position 0..n-1 in the total order of ``keys``.
 
@@ -195,41 +186,28 @@ def order_index(df: DataFrame, keys=SEQUENCE_KEYS) -> DataFrame:
             .drop("_pid", "_mid", "_m0", "_off"))
 
 
-def _sequences_by_index(steps: DataFrame, size: int) -> DataFrame:
-    """The previous ``size`` rows of each row found by position in the global order:
-    an equi-join on the unique position, so no group lands whole in one task."""
-    indexed = order_index(steps)
-    prev = indexed.select(F.col("_idx").alias("_src"), F.col("race").alias("_race"),
-                          F.col("driver").alias("_driver"), F.col("step").alias("_step"))
-    wants = indexed.select("_idx", "race", "driver",
-                           F.explode(F.sequence(F.lit(1), F.lit(size))).alias("_k"))
-    found = (wants.join(prev, wants["_idx"] - wants["_k"] == prev["_src"])
-             .filter(F.col("race").eqNullSafe(F.col("_race"))
-                     & F.col("driver").eqNullSafe(F.col("_driver"))))
-    hist = (found.groupBy("_idx")
-            .agg(F.sort_array(F.collect_list(F.struct((-F.col("_k")).alias("o"),
-                                                      F.col("_step").alias("s")))).alias("h"))
-            .filter(F.size("h") == size)
-            .select("_idx", F.col("h.s").alias("history")))
-    return indexed.join(hist, "_idx").select("row_id", "race", "driver", "lapNumber", "subset",
-                                             "history", "label")
-
-
 def lap_sequences(laps: DataFrame, size: int = SEQUENCE_LENGTH,
-                  max_window_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+                  block_rows: int = SEQUENCE_BLOCK_ROWS) -> DataFrame:
     """Each lap with the scaled features of the ``size`` previous laps of the same
     driver in the same race (oldest first); laps with fewer predecessors give none.
 
-    Groups normally hold one driver's laps of one race and go through one ordered
-    window each. When the largest group exceeds ``max_window_rows`` (counted
-    first), every row instead finds its predecessors by position in the global
-    lap order, which spreads any group over many tasks.
+    All laps are numbered in one order and cut into blocks of ``block_rows`` (at
+    least ``size``); a block also gets the last ``size`` laps of the one before it.
+    So every task has the same amount of work, however long one driver's group is.
     """
-    steps = _sequence_steps(laps)
-    largest = laps.groupBy("race", "driver").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_rows:
-        return _sequences_by_window(steps, size)
-    return _sequences_by_index(steps, size)
+    indexed = order_index(_sequence_steps(laps))
+    block = F.floor(F.col("_idx") / block_rows)
+    in_next = F.col("_idx") % block_rows >= block_rows - size
+    blocks = indexed.withColumn("_own", block).withColumn(
+        "_block", F.explode(F.when(in_next, F.array(block, block + 1)).otherwise(F.array(block))))
+    order = Window.partitionBy("_block").orderBy("_idx")
+    oldest = F.lag(F.struct("race", "driver"), size).over(order)
+    found = blocks.select("*", F.collect_list("step").over(order.rowsBetween(-size, -1)).alias("history"),
+                          oldest.alias("_oldest"))
+    # Laps are ordered by race and driver first, so the oldest one tells for all between.
+    return found.filter((F.col("_own") == F.col("_block"))
+                        & F.col("_oldest").eqNullSafe(F.struct("race", "driver"))).select(
+        "row_id", "race", "driver", "lapNumber", "subset", "history", "label")
 
 
 def mean_predictor_metrics(laps: DataFrame) -> DataFrame:

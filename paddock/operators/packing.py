@@ -40,8 +40,9 @@ def pack_session_sheets(laps: DataFrame, session_meetings: DataFrame,
                         for n, c in SHEET_SESSION_CODES.items()])
     sessions = (session_meetings.withColumn("code", code).filter(F.col("code").isNotNull())
                 .select("session_key", join_key("year", "meeting_name", "code").alias("msg_key")))
-    polls = latest_lap_polls(laps).join(session_drivers(drivers),
-                                        ["session_key", "driver_number"], "left")
+    packed = laps.join(sessions.select("session_key"), "session_key", "left_semi")
+    polls = latest_lap_polls(packed).join(session_drivers(drivers),
+                                          ["session_key", "driver_number"], "left")
     as_text = lambda c: F.col(c).cast("double").cast("string")
     driver = F.coalesce(F.col("name_acronym"), F.col("driver_number").cast("string"))
     line = F.to_csv(F.struct(

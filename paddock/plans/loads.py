@@ -6,7 +6,7 @@ return the number of rows written where the store reports one.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import archive
@@ -23,15 +23,13 @@ def archive_sessions(spark: SparkSession, root: str, lake: str, quarantine: str)
     sessions and lines archived, messages quarantined.
     """
     messages = load(spark, root, "session_payloads")
-    lines = archive.session_archive_lines(messages)
+    archived = Observation()
+    lines = archive.session_archive_lines(messages).observe(
+        archived, F.count_if(F.col("line_no") == 1).alias("sessions"), F.count(F.lit(1)).alias("lines"))
     sinks.write_session_archive(lines, lake)
     rejects = archive.rejected_messages(messages)
-    rejects.write.mode("overwrite").parquet(quarantine)
-    written = sinks.read_session_archive(spark, lake)
-    counts = written.agg(F.countDistinct("year", "event", "session_type").alias("sessions"),
-                         F.count(F.lit(1)).alias("lines")).first()
-    return {"sessions": counts.sessions, "lines": counts.lines,
-            "rejects": spark.read.parquet(quarantine).count()}
+    sinks.write_rejects(rejects, quarantine)
+    return archived.get | {"rejects": rejects.count()}
 
 
 def write_typed_laps(spark: SparkSession, root: str, path: str) -> None:

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from paddock.session import checkpoint_root
 from paddock.operators import archive
 from paddock.streaming.common import overwrite_batch, read_if_exists, run_until_drained, start
-from paddock.sources.topics import table_stream
+from paddock.sources.topics import table_stream, topic_stream
 
 VERSION_SCHEMA = ("msg_key string, year string, event string, session_type string, "
                   "line_no int, line string, published_at timestamp, msg_partition int, "
                   "msg_offset bigint")
+# Sheets per micro-batch when reading the topic; a sheet is some 50 KB.
+SHEETS_PER_TRIGGER = 10_000
 
 
 def archive_batch(batch: DataFrame, batch_id: int, archive_root: str, rejects_root: str) -> None:
@@ -29,13 +31,10 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_root: str, rejects_ro
     checkpoint_root(spark)
     overwrite_batch(archive.rejected_messages(batch), rejects_root, batch_id)
     candidates = archive.current_messages(batch).checkpoint(eager=True)
-    # The keys of one micro-batch are bounded by the trigger size; naming them
-    # lets the archive read prune to just those sessions' partitions.
-    keys = [r.msg_key for r in candidates.select("msg_key").collect()]
-    if not keys:
+    if not candidates.take(1):
         return
     existing = (read_if_exists(spark, archive_root, VERSION_SCHEMA)
-                .filter(F.col("msg_key").isin(keys) & (F.col("line_no") == 1))
+                .filter(F.col("line_no") == 1)
                 .select("msg_key", F.struct("published_at", "msg_partition", "msg_offset")
                         .alias("have")))
     newer = (candidates.join(existing, "msg_key", "left")
@@ -61,6 +60,15 @@ def start_archive_stream(messages: DataFrame, archive_root: str, rejects_root: s
     return start(writer, trigger, checkpoint)
 
 
+def start_archive_topic_stream(spark: SparkSession, servers: str, archive_root: str, rejects_root: str,
+                               checkpoint: str, topic: str = "f1-historical",
+                               trigger: str | None = "10 seconds"):
+    """Archive the sheets of the session topic from its earliest message on."""
+    stream = topic_stream(spark, topic, servers, "earliest", SHEETS_PER_TRIGGER)
+    return start_archive_stream(archive.messages_from_topic(stream), archive_root, rejects_root,
+                                checkpoint, trigger)
+
+
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """The archive table as (year, event, session_type, line_no, line)."""
     return read_if_exists(spark, archive_root, VERSION_SCHEMA).select(

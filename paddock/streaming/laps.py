@@ -2,9 +2,9 @@
 
 Without deduplication every poll becomes an event and the stream appends to a
 file sink, which Structured Streaming commits exactly once per micro-batch.
-With deduplication, each micro-batch is merged into an event table keyed by
-lap id, keeping the earliest poll of each id whatever order polls arrive in;
-the table is bucketed by id so a batch rewrites only the buckets it touches,
+With deduplication, each micro-batch is merged into an event table that keeps
+the earliest poll of each lap whatever order polls arrive in; the table is
+partitioned by session, so a batch rewrites only the sessions being driven,
 and a replayed batch rewrites them with the same content.
 """
 
@@ -20,33 +20,28 @@ from paddock.sources.topics import table_stream
 from paddock.sources.sinks import as_json_messages
 from paddock.streaming.common import message_writer, read_if_exists, run_until_drained, start
 
-# Buckets of the deduplicated event table (by a hash of the lap id).
-EVENT_BUCKETS = 64
-EVENT_SCHEMA = ("id string, race string, date string, circuit string, latitude double, "
-                "longitude double, altitude double, driver string, carNumber bigint, "
-                "constructor string, lapNumber int, lapPosition int, pitStop int, pitCount int, "
-                "pitTime_ms int, lapTime_ms int, timestamp string, polled_at timestamp, "
-                "bucket int")
+STORED_EVENT_SCHEMA = f"{enrich.LAP_EVENT_SCHEMA}, polled_at timestamp, session_key bigint"
 
 
 def merge_earliest(batch: DataFrame, table: str) -> None:
-    """Merge a batch of events into the deduplicated table: earliest poll per id."""
+    """Merge a batch of events into the deduplicated table: earliest poll per lap.
+
+    A lap is a session, car and lap number, which is what its id spells out; so
+    laps whose id is null for want of a year stay apart.
+    """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    fresh = (batch.filter(F.col("id").isNotNull())
-             .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(EVENT_BUCKETS)).cast("int"))
-             .checkpoint(eager=True))
-    # At most EVENT_BUCKETS values: the buckets this batch touches.
-    buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-    if not buckets:
+    fresh = batch.checkpoint(eager=True)
+    if not fresh.take(1):
         return
-    old = read_if_exists(spark, table, EVENT_SCHEMA).filter(F.col("bucket").isin(buckets))
-    both = old.unionByName(fresh.select(*old.columns))
-    cols = [c for c in old.columns if c != "id"]
+    old = read_if_exists(spark, table, STORED_EVENT_SCHEMA).join(
+        fresh.select("session_key").distinct(), "session_key", "left_semi")
     order = ["polled_at", "lapTime_ms", "lapPosition", "pitTime_ms", "timestamp"]
-    merged = pick_one_per_key(both, ["id"], order, columns=cols).checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    merged = pick_one_per_key(old.unionByName(fresh), ["session_key", "carNumber", "lapNumber"],
+                              order).checkpoint(eager=True)
+    # Balanced by session: small ones share a file writer, a very large one gets several.
+    (merged.hint("rebalance", "session_key").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("session_key").parquet(table))
 
 
 def start_event_stream(laps: DataFrame, dims, sink: str, checkpoint: str, dedup: bool = False,
@@ -54,7 +49,7 @@ def start_event_stream(laps: DataFrame, dims, sink: str, checkpoint: str, dedup:
     """Start the enrichment stream; ``dims`` are (races, coordinates, roster, pit times)."""
     races, coords, roster, pits = dims
     if dedup:
-        events = enrich.lap_events(laps, races, coords, roster, pits, keep=("polled_at",))
+        events = enrich.lap_events(laps, races, coords, roster, pits, keep=("polled_at", "session_key"))
         writer = events.writeStream.foreachBatch(lambda df, bid: merge_earliest(df, sink))
     else:
         events = enrich.lap_events(laps, races, coords, roster, pits)
@@ -75,7 +70,7 @@ def start_event_messages(laps: DataFrame, dims, checkpoint: str, topic: str = "p
 def read_events(spark: SparkSession, sink: str, dedup: bool) -> DataFrame:
     """The stream's final event table, with the 17 event columns."""
     if dedup:
-        return read_if_exists(spark, sink, EVENT_SCHEMA).select(*enrich.LAP_EVENT_COLUMNS)
+        return read_if_exists(spark, sink, STORED_EVENT_SCHEMA).select(*enrich.LAP_EVENT_COLUMNS)
     return spark.read.parquet(sink).select(*enrich.LAP_EVENT_COLUMNS)
 
 

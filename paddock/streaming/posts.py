@@ -14,9 +14,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.times import processing_time_iso
 from paddock.operators import posts
 from paddock.sources.sinks import as_json_messages
-from paddock.sources.topics import table_stream, tap, topic_stream
+from paddock.sources.topics import parse_json_payload, table_stream, tap, topic_stream
 from paddock.streaming.common import overwrite_batch, run_until_drained, start
 
 log = logging.getLogger(__name__)
@@ -32,19 +33,19 @@ POSTS_PER_TRIGGER = 100
 
 
 def documents_batch(batch: DataFrame, batch_id: int, model: PipelineModel, store: str) -> None:
-    """Store one micro-batch of raw posts as documents; empty batches are skipped."""
+    """Store one micro-batch of typed posts as documents; empty batches are skipped."""
     if not batch.take(1):
         return
-    docs = posts.post_documents(batch, model)
+    docs = posts.message_documents(batch, model)
     overwrite_batch(docs, store, batch_id)
     log.info("micro-batch %d: %d documents stored", batch_id,
              batch.sparkSession.read.parquet(f"{store}/batch_id={batch_id}").count())
 
 
-def start_post_stream(raw_posts: DataFrame, model: PipelineModel, store: str, checkpoint: str,
+def start_post_stream(messages: DataFrame, model: PipelineModel, store: str, checkpoint: str,
                       trigger: str | None = None):
-    """Start the document stream over a stream of raw post rows."""
-    writer = raw_posts.writeStream.foreachBatch(
+    """Start the document stream over a stream of typed posts."""
+    writer = messages.writeStream.foreachBatch(
         lambda df, bid: documents_batch(df, bid, model, store))
     return start(writer, trigger, checkpoint)
 
@@ -54,21 +55,10 @@ def post_messages_stream(raw_posts: DataFrame) -> DataFrame:
     return as_json_messages(posts.post_messages(raw_posts))
 
 
-def raw_posts_from_messages(messages: DataFrame) -> DataFrame:
-    """Topic messages back to raw post columns, for the document stream."""
-    m = messages.select(F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA).alias("m"))
-    return m.select(
-        F.col("m.user.name").alias("user_name"), F.col("m.user.location").alias("user_location"),
-        F.col("m.user.description").alias("user_description"),
-        F.col("m.user.created").alias("user_created"),
-        F.col("m.user.followers").cast("string").alias("user_followers"),
-        F.col("m.user.friends").cast("string").alias("user_friends"),
-        F.col("m.user.favourites").cast("string").alias("user_favourites"),
-        F.col("m.user.verified").cast("string").alias("user_verified"),
-        F.col("m.tweet.date").alias("date"), F.col("m.tweet.text").alias("text"),
-        F.array_join(F.col("m.tweet.hashtags"), ",").alias("hashtags"),
-        F.col("m.tweet.source").alias("source"),
-        F.col("m.tweet.is_retweet").cast("string").alias("is_retweet"))
+def posts_from_topic(messages: DataFrame) -> DataFrame:
+    """Topic messages as typed posts, stamped with the time they are processed."""
+    return parse_json_payload(messages, MESSAGE_SCHEMA).withColumn(
+        "metadata", F.struct(processing_time_iso().alias("processed_at")))
 
 
 def start_post_topic_stream(spark: SparkSession, servers: str, model: PipelineModel, store: str,
@@ -79,7 +69,7 @@ def start_post_topic_stream(spark: SparkSession, servers: str, model: PipelineMo
     documents. Returns the (tap, documents) queries."""
     messages = topic_stream(spark, topic, servers, "earliest", POSTS_PER_TRIGGER)
     console = tap(messages)
-    docs = start_post_stream(raw_posts_from_messages(messages), model, store, checkpoint, trigger)
+    docs = start_post_stream(posts_from_topic(messages), model, store, checkpoint, trigger)
     return console, docs
 
 
@@ -92,6 +82,6 @@ def documents_from_table(spark: SparkSession, root: str, model: PipelineModel, w
                          max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the document stream over the landed post table until drained."""
     stream = table_stream(spark, root, "fan_posts", max_files_per_trigger)
-    q = start_post_stream(stream, model, f"{work}/documents", f"{work}/checkpoint")
+    q = start_post_stream(posts.post_messages(stream), model, f"{work}/documents", f"{work}/checkpoint")
     run_until_drained(q)
     return read_documents(spark, f"{work}/documents")

@@ -79,11 +79,11 @@ def test_sequence_groups_never_cross(spark):
     assert got == {6, 7, 206}
 
 
-def test_sequences_index_path_equals_window_path(spark, sf_mid, odd):
-    for root in (sf_mid, odd):
+def test_sequences_do_not_depend_on_block_borders(spark, sf_small, odd):
+    for root in (sf_small, odd):
         laps = spark.read.parquet(f"{root}/lap_features.parquet")
         a = feats.lap_sequences(laps)
-        b = feats.lap_sequences(laps, max_window_rows=0)
+        b = feats.lap_sequences(laps, block_rows=7)
         from compare import normalized_rows
         assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
 

@@ -109,8 +109,41 @@ def test_translation_rules(spark):
     # Made-up cleaned post texts for the test.
     df = spark.createDataFrame(
         [("coche rápido, gran victoria!", "es"), ("great race today", "en"), ("ok", "fr"),
-         ("voiture lente", "unknown"), ("", "unknown")], "clean_text string, lang string")
-    got = [r.t for r in df.select(P.english_text(F.col("clean_text"), F.col("lang")).alias("t")).collect()]
-    assert got == ["car fast, great win!", "great race today", "ok", "car lente", ""]
-    scored = [r.s for r in df.select(P.sentiment_label(F.col("clean_text")).alias("s")).collect()]
-    assert scored[1] == "positive" and scored[2] == "no text" and scored[4] == "no text"
+         ("voiture lente", "unknown"), ("", "unknown")], "clean_text string, detected_language string")
+    rows = {r.clean_text: r for r in P.with_sentiment(P.with_english_text(df)).collect()}
+    assert [rows[r.clean_text].english_text for r in df.collect()] == [
+        "car fast, gran win!", "great race today", "ok", "voiture lente", ""]
+    assert rows["great race today"].sentiment == "positive"
+    assert rows["ok"].sentiment == rows[""].sentiment == "no text"
+
+
+def test_supplied_translations_and_lexicon(spark):
+    # Made-up texts, translations and word weights for the test.
+    df = spark.createDataFrame([("le fromage coule", "fr"), ("der Löffel fehlt", "de"), ("soggy spoon", "en"),
+                                ("soggy spoon", "en"), ("plain toast", "en")],
+                               "clean_text string, detected_language string")
+    known = spark.createDataFrame([("le fromage coule", "the cheese is gooey"), ("le fromage coule", "zest"),
+                                   ("der Löffel fehlt", None)], "text string, english_text string")
+    lexicon = spark.createDataFrame([("gooey", 2.5), ("soggy", -1.0), ("spoon", 0.5)], "word string, weight double")
+    rows = P.with_sentiment(P.with_english_text(df, known), lexicon).collect()
+    assert sorted((r.english_text, r.sentiment) for r in rows) == [
+        ("plain toast", "neutral"), ("soggy spoon", "negative"), ("soggy spoon", "negative"),
+        ("the Löffel fehlt", "neutral"), ("the cheese is gooey", "positive")]
+    assert [r.text for r in P.untranslated_texts(df, known).collect()] == ["der Löffel fehlt"]
+
+
+def test_busy_second_keeps_every_post(spark):
+    rows = [("2024-05-05 10:00:00",)] * 25_001 + [("2024-05-05 10:00:02",)]
+    got = P.interarrival(spark.createDataFrame(rows, "date string")).groupBy("delay_s").count().collect()
+    assert {r.delay_s: r["count"] for r in got} == {None: 1, 0.1: 25_000, 2.0: 1}
+
+
+def test_language_model_follows_its_corpus(spark, sf_small):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="paddock-corpus-")
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    docs.write.parquet(f"{root}/documents.parquet")
+    first = plan.language_model(spark, root).stages[-1].getLabels()
+    # A made-up language code, in documents landed later.
+    docs.withColumn("lang", F.lit("xx")).write.mode("append").parquet(f"{root}/documents.parquet")
+    assert "xx" not in first and "xx" in plan.language_model(spark, root).stages[-1].getLabels()

@@ -114,12 +114,36 @@ def test_prediction_stream_scores_every_event(spark, sf_small, sf_mid):
 
 def test_post_messages_round_trip(spark, sf_small):
     from paddock.operators import posts as P
-    from paddock.streaming.posts import post_messages_stream, raw_posts_from_messages
+    from paddock.streaming.posts import post_messages_stream, posts_from_topic
     raw = spark.read.parquet(f"{sf_small}/fan_posts.parquet")
-    back = raw_posts_from_messages(post_messages_stream(raw))
-    a = P.flatten_messages(P.post_messages(raw)).drop("hashtags")
-    b = P.flatten_messages(P.post_messages(back)).drop("hashtags")
-    assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
+    raw = raw.unionByName(raw.limit(1).withColumn("hashtags", F.lit("['']")))
+    a = P.flatten_messages(P.post_messages(raw))
+    b = P.flatten_messages(posts_from_topic(post_messages_stream(raw)))
+    assert same(a, b)
+
+
+def test_archive_from_topic_envelope(spark, sf_small):
+    from paddock.operators import archive
+    messages = spark.read.parquet(f"{sf_small}/session_payloads.parquet")
+    # Rows as a Kafka source gives them.
+    topic = messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"),
+                            "topic", F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"),
+                            F.col("published_at").alias("timestamp"))
+    assert same(archive.session_archive_lines(archive.messages_from_topic(topic)), history.session_archive(spark, sf_small))
+
+
+def test_lap_events_from_messages_and_missing_team(spark, sf_small):
+    from paddock.operators import enrich
+    from paddock.sources.sinks import as_json_messages
+    from paddock.streaming.predictions import events_from_topic
+    events = live.live_lap_events(spark, sf_small).checkpoint()
+    assert same(events_from_topic(as_json_messages(events)), events)
+    # A made-up message with a bad lap number and no team.
+    bad = spark.createDataFrame([('{"id":"a","driver":"QQQ","lapNumber":"x","lapTime_ms":5}',)], "value string")
+    form = spark.read.parquet(f"{sf_small}/form_averages.parquet")
+    row = enrich.attach_form(events_from_topic(bad), form).first()
+    assert (row.id, row.lapNumber, row.constructor) == ("a", None, None)
+    assert (row.avgDriverFinish, row.avgConstructorFinish) == (15.0, 10.0)
 
 
 def test_stream_messages_to_folder(spark, sf_small):
