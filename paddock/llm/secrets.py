@@ -40,6 +40,8 @@ ENCODINGS = (
 FALSE_DISCOVERIES = 0.01
 MASK = "<secret>"
 
+# Spans are searched in blocks of this many.
+_BLOCK = 128
 _NO_SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -108,21 +110,30 @@ def randomness(token: Column, alphabet: str) -> Column:
     return let(evidence, lambda e: F.exp(-e) * (1 + e + e * e / 2))
 
 
+def _touched(spans: Column, span: Column) -> Column:
+    """Whether a span overlaps one of ``spans``, which are in text order and never overlap.
+
+    Only the block that holds the last span starting before the end of ``span`` is searched.
+    """
+    blocks = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / _BLOCK).cast("int"))
+    before = F.size(F.filter(blocks, lambda b: spans[b * _BLOCK]["start"] < span["end"]))
+    block = F.slice(spans, F.greatest(before - 1, F.lit(0)) * _BLOCK + 1, F.lit(_BLOCK))
+    return (F.size(spans) > 0) & F.exists(block, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+
+
 def _random_spans(text: Column) -> Column:
     """Spans of tokens that pass for random in an encoding, among all candidates of a text."""
-    def judged(spans: Column) -> Column:
-        def tested(s: Column) -> Column:
-            token = F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))
-
+    def judged(candidates: Column) -> Column:
+        def tested(c: Column) -> Column:
             def p_value(t: Column) -> Column:
                 choice = F.lit(None).cast("double")
                 for pattern, alphabet in reversed(ENCODINGS):
                     choice = F.when(t.rlike(pattern), randomness(t, alphabet)).otherwise(choice)
                 return choice
 
-            return F.struct(s.alias("span"), let(token, p_value).alias("p"))
+            return F.struct(c["span"].alias("span"), let(c["token"], p_value).alias("p"))
 
-        return F.filter(F.transform(spans, tested), lambda x: x["p"].isNotNull())
+        return F.filter(F.transform(candidates, tested), lambda x: x["p"].isNotNull())
 
     def controlled(tests: Column) -> Column:
         count = F.size(tests)
@@ -140,7 +151,8 @@ def _random_spans(text: Column) -> Column:
 
         return let(F.array_sort(let(lengths / count, weighted)), accepted)
 
-    candidates = _spans(text, CANDIDATE, "random")
+    candidates = F.zip_with(_spans(text, CANDIDATE, "random"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
+                            lambda s, t: F.struct(s.alias("span"), t.alias("token")))
     return let(let(candidates, judged),
                lambda tests: F.when(F.size(tests) == 0, F.array().cast(_NO_SPANS)).otherwise(controlled(tests)))
 
@@ -153,13 +165,12 @@ def with_secrets(documents: DataFrame, text: str = "text", out: str = "secrets")
     pattern matched. A null or empty text has an empty array. Every row is kept as it is.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    known = F.concat(_spans(body, ASSIGNMENT, "assign", 1), _spans(body, ACCESS_KEY, "access"),
-                     _spans(body, HEXADECIMAL, "hex"))
+    known = F.array(_spans(body, ASSIGNMENT, "assign", 1), _spans(body, ACCESS_KEY, "access"),
+                    _spans(body, HEXADECIMAL, "hex"))
 
     def joined(base: Column) -> Column:
-        fresh = F.filter(_random_spans(body), lambda r: ~F.exists(
-            base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-        return F.array_sort(F.concat(base, fresh))
+        fresh = F.filter(_random_spans(body), lambda r: ~F.exists(base, lambda spans: _touched(spans, r)))
+        return F.array_sort(F.concat(F.flatten(base), fresh))
 
     return documents.withColumn(out, let(known, joined))
 
