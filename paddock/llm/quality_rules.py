@@ -184,7 +184,13 @@ def _with_distance(rows: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _core_distance(rows: DataFrame, share: float) -> DataFrame:
-    return rows.groupBy("lang", "source").agg(F.percentile_approx("distance", share, 1000).alias("reach"))
+    """Distance within which a share of each group lies.
+
+    It is stored, like every small table here that meets the documents: Spark then knows its
+    size and need not move the documents of a common language or source into one task.
+    """
+    return stored(rows.groupBy("lang", "source").agg(F.percentile_approx("distance", share, 1000).alias("reach")),
+                  "group_reach")
 
 
 def quality_verdicts(documents: DataFrame, text: str = "text", key: str = "doc_id",
@@ -202,7 +208,8 @@ def quality_verdicts(documents: DataFrame, text: str = "text", key: str = "doc_i
     judged = rows.filter(~F.col("base_failed"))
     # Start from the medians, with the language's spread about them, then concentrate:
     # keep the nearest three quarters of each group and estimate again.
-    middle = judged.groupBy("lang").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"middle_{m}") for m in MEASURES])
+    middle = stored(judged.groupBy("lang").agg(
+        *[F.percentile_approx(m, 0.5, 1000).alias(f"middle_{m}") for m in MEASURES]), "language_medians")
     start = judged.join(middle, "lang").withColumn(
         "distance", sum((F.pow(F.col(m) - F.col(f"middle_{m}"), 2) for m in MEASURES), F.lit(0.0)))
     near = start.join(_core_distance(start, CORE_SHARE), ["lang", "source"]).filter("distance <= reach")
@@ -216,7 +223,7 @@ def quality_verdicts(documents: DataFrame, text: str = "text", key: str = "doc_i
     # one. They are never enlarged, or groups of equal documents would reject slight changes.
     scale = _core_distance(placed, 0.5).select("lang", "source",
                                                F.greatest(F.col("reach") / _MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
-    norms = norms.join(scale, ["lang", "source"])
+    norms = stored(norms.join(scale, ["lang", "source"]), "group_norms")
     size = len(MEASURES)
     off = [F.col(m) - F.col("centre")[i] for i, m in enumerate(MEASURES)]
     distance = sum((F.col("inverse")[i * size + j] * off[i] * off[j] for i in range(size) for j in range(size)),
