@@ -3,8 +3,8 @@
 Every text is measured (words, symbols, repeated lines, repeated word runs).
 Measures become a vector of transformed shares. For every language and source,
 a minimum-covariance-determinant estimate finds the centre and spread of the
-tightest three quarters of its documents, so junk cannot widen the norm it is
-judged by. Documents far from the centre by Mahalanobis distance are rejected.
+tightest half of its documents, so junk cannot widen the norm it is judged by
+while it is the smaller part of a group. Documents far from the centre by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ RUN_WORDS = 3
 SYMBOLS = "#*$%&|<>"
 
 # Share of a group's documents from which its centre and spread are estimated.
-CORE_SHARE = 0.75
+# Any larger share lets in junk once the junk is more than the rest.
+CORE_SHARE = 0.5
 CONCENTRATION_STEPS = 4
 # Least standard deviation of each transformed measure: smaller spreads are not meaningful.
 LEAST_SPREAD = 0.06
@@ -207,7 +208,7 @@ def quality_verdicts(documents: DataFrame, text: str = "text", key: str = "doc_i
                   "text_measures")
     judged = rows.filter(~F.col("base_failed"))
     # Start from the medians, with the language's spread about them, then concentrate:
-    # keep the nearest three quarters of each group and estimate again.
+    # keep the nearest half of each group and estimate again.
     middle = stored(judged.groupBy("lang").agg(
         *[F.percentile_approx(m, 0.5, 1000).alias(f"middle_{m}") for m in MEASURES]), "language_medians")
     start = judged.join(middle, "lang").withColumn(
