@@ -7,7 +7,8 @@ joined window counts only if its slots are consistent: where the item repeats a
 value the document does too, and different values stay different. Windows are also
 joined by their own words in any letter case, so exact copies are found however many
 numbers and names they hold, and items shorter than a window are looked for whole. A
-document leaks an item when it holds a large enough part of the item's windows.
+document leaks an item when it holds a large enough part of the item's windows, or a
+long enough passage of it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from paddock.sources.tables import load
 WINDOW_WORDS = 8
 # Share of an item's windows that a document must hold.
 LEAST_COVERAGE = 0.25
+# A passage of this many words is a leak, however small its share of the item.
+PASSAGE_WORDS = 20
 # Shorter items are everyday phrases: they count only as a sentence or line of their own.
 LEAST_PHRASE = 4
 # A window with more placeholders than this is a list of values: only its own words can match.
@@ -173,13 +176,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
     n_windows, n_general = count("")
     n_matched, general_matched = count("i.")
     sizes = item_windows.groupBy("item_id").agg(n_windows.alias("n_windows"), n_general.alias("n_general"))
+    # A passage is a row of neighbouring windows.
+    row = PASSAGE_WORDS - WINDOW_WORDS + 1
+    is_passage = F.exists(F.zip_with("places", F.slice("places", F.lit(row), F.greatest(F.size("places"), F.lit(1))),
+                                     lambda a, b: F.coalesce(b - a == row - 1, F.lit(False))), lambda x: x)
     is_part = (F.col("general_matched") > 0) & (F.col("general_matched") >= LEAST_COVERAGE * F.col("n_general"))
     return (hits.alias("d").join(item_windows.alias("i"), ["size", "hash"]).filter(consistent)
             .groupBy("doc_id", "item_id")
             .agg(n_matched.alias("n_matched"), general_matched.alias("general_matched"),
-                 F.min("d.place").alias("first_word"), F.max(F.col("d.place") + F.col("size") - 1).alias("last_word"))
+                 F.min("d.place").alias("first_word"), F.max(F.col("d.place") + F.col("size") - 1).alias("last_word"),
+                 F.array_sort(F.collect_set("d.place")).alias("places"))
             .join(sizes, "item_id").withColumn("coverage", F.col("n_matched") / F.col("n_windows"))
-            .filter((F.col("coverage") >= LEAST_COVERAGE) | is_part)
+            .filter((F.col("coverage") >= LEAST_COVERAGE) | is_part | is_passage)
             .select("doc_id", "item_id", "n_matched", "n_windows", "coverage", "first_word", "last_word"))
 
 
