@@ -24,17 +24,22 @@ LEAST_VALUE = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"[0-9a-f]{32,}"
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
+# At least 24 characters with the padding. An equals sign before more characters ends a name, as in KEY=value.
+CANDIDATE = (r"[A-Za-z0-9+/_-]{24,}+(?:=++(?![A-Za-z0-9+/_-]))?"
+             r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{24})[A-Za-z0-9+/_-]{18,23}+=++(?![A-Za-z0-9+/_-])")
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings tried in this order: a token has the first whose pattern it matches whole.
 ENCODINGS = (
     ("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + "abcdef"),
     ("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + "ABCDEF"),
     ("^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", UPPER + "234567"),
+    ("^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", UPPER + DIGITS),
     ("^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", LOWER + DIGITS),
     ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+=*$", UPPER + LOWER + DIGITS + "+/"),
     ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]+=*$", UPPER + LOWER + DIGITS + "-_"),
+    # Whatever else a token holds, it is tested.
+    ("^", UPPER + LOWER + DIGITS + "+/-_"),
 )
 # Expected share of real secrets among the tokens taken for ordinary text.
 FALSE_DISCOVERIES = 0.01
