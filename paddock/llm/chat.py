@@ -4,10 +4,10 @@ A turn is written as ``<|role|>text</s>``. Control strings that occur inside a
 role or text get a backslash after their first character, which reading back
 removes, so no text can forge or end a turn.
 
-Long conversations are cut into windows at turn limits: running totals of turn
-tokens decide which window a turn is new in. Each later window first repeats the
-system turn and the last turns before it, up to a token limit; repeated turns are
-context and never count for the loss, so every assistant text is learnt once.
+Long conversations are cut into windows at turn limits: a turn opens a new window
+when it no longer fits the last one. Each later window first repeats the system turn
+and the last turns before it, as far as there is room; repeated turns are context and
+never count for the loss, so every assistant text is learnt once.
 """
 
 from __future__ import annotations
@@ -36,6 +36,27 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
+def _window_openings(placed: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """``(conv_id, place)`` of the turns that open a window.
+
+    Later windows keep room for the system turn and the repeated turns.
+    """
+    is_system = (F.col("role") == "system") & (F.col("systems") == 1)
+    sizes = placed.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "tokens"))).alias("turns"),
+        F.coalesce(F.max(F.when(is_system, F.col("tokens"))), F.lit(0)).alias("system"))
+    start = F.struct(F.lit(0).cast("long").alias("used"), F.array().cast("array<bigint>").alias("opens"))
+
+    def add(a: Column, t: Column) -> Column:
+        room = F.when(F.size(a["opens"]) == 1, F.lit(window_tokens)).otherwise(
+            F.lit(window_tokens - history_tokens) - F.col("system"))
+        fits = (F.size(a["opens"]) > 0) & (a["used"] + t["tokens"] <= room)
+        return F.struct(F.when(fits, a["used"] + t["tokens"]).otherwise(t["tokens"]).alias("used"),
+                        F.when(fits, a["opens"]).otherwise(F.concat(a["opens"], F.array(t["place"]))).alias("opens"))
+
+    return sizes.select("conv_id", F.explode(F.aggregate("turns", start, add, lambda a: a["opens"])).alias("place"))
+
+
 def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
                      history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """``(conv_id, window, formatted, new_from, loss)``: one row per training window.
@@ -44,22 +65,24 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
     ``start`` and ``end`` of the assistant texts to learn. Rows are turns in the order of
     ``turn`` (ties by role, then text; repeated rows are turns of their own). Null roles
     and texts count as empty, and a null ``conv_id`` is a conversation like any other.
-    A turn is never cut: one longer than the limit fills a window alone with its
-    context. Other columns are ignored.
+    No window exceeds ``window_tokens``, context included, but that of a turn which is longer
+    by itself: turns are never cut, so it fills a window alone. Other columns are ignored.
     """
     order = ["turn", "role", "text"]
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text"))
     talk = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     tokens = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) + MARK_TOKENS
-    # Room for the repeated turns is left free in every window.
-    room = max(window_tokens - history_tokens, 1)
     placed = (turns.withColumn("tokens", tokens)
               .withColumn("until", F.sum("tokens").over(talk))
               .withColumn("place", F.count(F.lit(1)).over(talk))
-              .withColumn("systems", F.sum((F.col("role") == "system").cast("int")).over(talk))
-              .withColumn("part", F.floor((F.col("until") - 1) / room)))
-    ranked = placed.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("part")))
+              .withColumn("systems", F.sum((F.col("role") == "system").cast("int")).over(talk)))
+    opens = _window_openings(placed, window_tokens, history_tokens)
+    same = F.col("p.conv_id").eqNullSafe(F.col("o.conv_id")) & (F.col("p.place") == F.col("o.place"))
+    ranked = (placed.alias("p").join(opens.alias("o"), same, "left")
+              .select("p.*", F.col("o.place").isNotNull().cast("int").alias("opens"))
+              .withColumn("window", F.sum("opens").over(
+                  Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))))
     whole = Window.partitionBy("conv_id")
     ends = ranked.withColumn("last", F.max("window").over(whole)).withColumn(
         "window_until", F.max("until").over(Window.partitionBy("conv_id", "window")))
@@ -69,6 +92,15 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
         F.when(is_system, F.sequence("window", "last"))
         .when(is_history & (F.col("window") < F.col("last")), F.array(F.col("window"), F.col("window") + 1))
         .otherwise(F.array("window"))))
+    # Context that the new turns leave no room for is not repeated.
+    filled = Window.partitionBy("conv_id", "shown")
+    is_new = F.col("shown") == F.col("window")
+    shown = (shown.withColumn("new_tokens", F.sum(F.when(is_new, F.col("tokens"))).over(filled))
+             .withColumn("system_fits", is_system & ~is_new & (F.col("new_tokens") + F.col("tokens") <= window_tokens))
+             .withColumn("system_tokens", F.coalesce(F.max(F.when(F.col("system_fits"), F.col("tokens"))).over(filled), F.lit(0)))
+             .filter(is_new | F.col("system_fits") | (~is_system & (
+                 F.col("new_tokens") + F.col("system_tokens") + F.col("window_until") - F.col("until") + F.col("tokens")
+                 <= window_tokens))))
     opening = F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>"))
     written = (shown.withColumn("new", F.col("shown") == F.col("window"))
                .withColumn("opening", opening).withColumn("body", escaped(F.col("text")))

@@ -25,6 +25,19 @@ def test_turns_and_learnt_text_are_read_back(spark):
     assert training_windows(df.limit(0)).count() == 0
 
 
+def test_no_window_exceeds_its_tokens(spark):
+    # Made-up turns of given token counts, marks included.
+    talks = {1: [37, 1500, 1535, 20], 2: [37, *[300] * 40], 3: [900, 500, 1500, 1600, 30, 2030, 5], 4: [37, 1000, 1011]}
+    rows = [(c, k, "system" if k == 0 else ("assistant", "user")[k % 2], "x" * 4 * (n - 4))
+            for c, sizes in talks.items() for k, n in enumerate(sizes)]
+    out = training_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).select(
+        "conv_id", read_turns(F.col("formatted"), F.lit(0)).alias("turns"),
+        F.size(read_turns(F.col("formatted"), F.col("new_from"))).alias("n_new")).collect()
+    assert all(sum(len(t.text) // 4 + 4 for t in r.turns) <= 2048 for r in out)
+    assert {c: sum(r.n_new for r in out if r.conv_id == c) for c in talks} == {c: len(n) for c, n in talks.items()}
+    assert [r.n_new for r in out if r.conv_id == 4] == [3] and any(len(r.turns) > r.n_new + 1 for r in out)
+
+
 def test_blocks_of_unseen_pages():
     model, right, total = fit_block_model(labelled_pages()), 0, 0
     for page in labelled_pages(150, seed=5):
