@@ -22,7 +22,8 @@ from paddock.llm.labelled_pages import MAIN_MARK, labelled_pages
 from paddock.sources.tables import load
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|select|textarea|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(script|style|noscript|template|title|svg|select|textarea|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<(/?)([a-z][^\s/>]*+)([^>]*+)>""",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -54,6 +54,8 @@ def test_odd_pages(spark):
             "more</b> words here.<p class='x>y'>Next &eacute;t&eacute; line is here.</article><script>if (a<b) '<p>no</p>'</script>"
             "<footer>&copy; me</footer>")
     assert main_text(page, model) == "A & B\nOne two bold more words here.\nNext été line is here."
+    for icon in ("<svg width='9'/>", "<svg/>", "<svg-icon></svg-icon>", "<title-bar>", "<svg><path/></svg>"):
+        assert main_text(page.replace("<article>", f"{icon}<article>"), model) == main_text(page, model)
     rows = [(1, page, None), (2, None, "u"), (3, "", "u"), (4, "<nav><a>x</a></nav>", "u"), (5, "<" * 5000, "u"), (5, "<p 'open", "u")]
     got = page_texts(spark.createDataFrame(rows, "page_id long, html string, text string"), model=model)
     assert got.columns == ["page_id", "text"] and got.count() == 6
