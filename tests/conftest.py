@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -7,18 +6,15 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; set by TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_root
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from paddock.session import build_session
     s = build_session(app="paddock-tests", master="local[4]", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
