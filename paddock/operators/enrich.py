@@ -168,6 +168,14 @@ def driver_constructor_pairs(events: DataFrame) -> DataFrame:
     return events.select("driver", "constructor").distinct()
 
 
+def repeated_events(events: DataFrame) -> DataFrame:
+    """Lap ids that several polls share, with their number and the first and last poll time."""
+    return (events.filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("poll_count"), F.min("polled_at").alias("first_polled_at"),
+                 F.max("polled_at").alias("last_polled_at"))
+            .filter(F.col("poll_count") > 1))
+
+
 def form_records(form: DataFrame) -> DataFrame:
     """One form row per (driver, constructor): the smallest ``driver_avg``, nulls last."""
     return pick_one_per_key(form, ["driver_name", "constructor_name"],

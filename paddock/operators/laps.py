@@ -22,6 +22,9 @@ RESULT_SHEET_HEADER = "driver,position,time"
 # Compound given to laps whose compound is blank, and the compound of a driver total.
 UNKNOWN_COMPOUND = "UNKNOWN"
 TOTAL_COMPOUND = "ALL"
+# A line of the statistics file: the word null, a tab, and one JSON string.
+STATS_FILE_PATTERN = r'^null\t("(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")$'
+STATS_FIELDS_PATTERN = r"(?s)^(.*),([^,]*),([^,]*),([^,]*)$"
 
 
 def _blank_to_null(c):
@@ -105,6 +108,28 @@ def stats_text_lines(stats: DataFrame) -> DataFrame:
         .alias("line"))
 
 
+def stats_file_lines(lines: DataFrame) -> DataFrame:
+    """Statistics lines as the statistics file holds them: no key, a tab, the line as a JSON string."""
+    document = F.to_json(F.struct(F.col("line").alias("v")))
+    return lines.select(F.concat(F.lit("null\t"), F.substring(document, F.lit(6), F.length(document) - 6)).alias("line"))
+
+
+def read_stats_lines(lines: DataFrame) -> DataFrame:
+    """Lines of a statistics file with ``stats``: driver, compound, average and fastest lap.
+
+    The last three commas part the fields, so a driver's name may hold commas. ``stats`` is
+    null for a line of any other form or without two readable times.
+    """
+    quoted = F.regexp_extract("line", STATS_FILE_PATTERN, 1)
+    text = F.get(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>"), 0)
+    part = lambda i: F.regexp_extract(text, STATS_FIELDS_PATTERN, i)
+    average, fastest = read_number(part(3)), read_number(part(4))
+    readable = text.rlike(STATS_FIELDS_PATTERN) & average.isNotNull() & fastest.isNotNull()
+    return lines.withColumn("stats", F.when(readable, F.struct(
+        part(1).alias("driver"), part(2).alias("compound"), average.alias("avg_lap_time"),
+        fastest.alias("fastest_lap_time"))))
+
+
 def preview(stats: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` statistics rows in key order (driver, compound, is_total)."""
     return stats.orderBy("driver", "compound", "is_total").limit(n)

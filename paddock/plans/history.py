@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import archive, enrich, laps, packing
+from paddock.operators import archive, enrich, laps, packing, stints
+from paddock.session import scratch_folder
+from paddock.sources.files import read_stats_file
+from paddock.sources.sinks import write_lines
 from paddock.sources.tables import load
 
 MESSAGE_COLUMNS = ("msg_key", "payload", "topic", "msg_partition", "msg_offset", "published_at")
@@ -93,3 +96,15 @@ def session_payload_packing(spark: SparkSession, root: str) -> DataFrame:
         load(spark, root, "lap_records"), sm,
         load(spark, root, "race_drivers", "session_key", "driver_number", "name_acronym",
              "record_seq"))
+
+
+def tyre_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived race split into tyre stints per driver."""
+    return stints.tyre_stints(historical_session_laps(spark, root))
+
+
+def lap_stats_file_import(spark: SparkSession, root: str) -> DataFrame:
+    """Lap statistics written to a file and read back into typed rows."""
+    folder = scratch_folder(spark, "lap_stats_file")
+    write_lines(laps.stats_file_lines(lap_stats_text_export(spark, root)), f"{folder}/stats")
+    return read_stats_file(spark, f"{folder}/stats", f"{folder}/quarantine")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.operators import enrich
+from paddock.operators import enrich, forecast, form
+from paddock.sources.saved import model_folder
 from paddock.sources.tables import load
 
 LAP_COLUMNS = ("session_key", "driver_number", "lap_number", "position", "stint",
@@ -67,3 +69,35 @@ def lap_form_join(spark: SparkSession, root: str, use_table: bool = True) -> Dat
     """Average finishing positions of driver and team per pair seen in lap events."""
     form = load(spark, root, "form_averages") if use_table else None
     return enrich.attach_form(driver_constructor_pairs(spark, root), form)
+
+
+def lap_event_dedup_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lap ids that more than one lap poll reports, with their polls."""
+    races, coords, roster, pits = lap_event_dimensions(spark, root)
+    laps = load(spark, root, "lap_records", *LAP_COLUMNS, "polled_at")
+    return enrich.repeated_events(enrich.lap_events(laps, races, coords, roster, pits, keep=("polled_at",)))
+
+
+def race_finishes(spark: SparkSession, root: str) -> DataFrame:
+    """Where every car finished every race."""
+    laps = load(spark, root, "lap_records", "session_key", "driver_number", "lap_number", "position", "polled_at")
+    return form.race_finishes(laps, load(spark, root, "race_sessions"))
+
+
+def form_average_build(spark: SparkSession, root: str) -> DataFrame:
+    """Average finishing positions per driver and team, from the race laps."""
+    return form.form_averages(race_finishes(spark, root), load(spark, root, "race_drivers"))
+
+
+def race_outcome_forecast(spark: SparkSession, root: str, season: int = 2024) -> DataFrame:
+    """The finishing order of each race of a season, forecast from earlier seasons.
+
+    The model is learnt anew from the earlier seasons and saved.
+    """
+    cars = forecast.placed_cars(race_finishes(spark, root), load(spark, root, "race_drivers"))
+    past = cars.filter(F.col("year") < season)
+    model = None
+    if past.take(1):
+        model = forecast.fit_finish_model(past)
+        model.write().overwrite().save(model_folder(spark, root, "lap_records", "finish_forecast", {"season": season}))
+    return forecast.forecast_order(cars.filter(F.col("year") == season), past, model)

@@ -44,6 +44,12 @@ def load_driver_averages(spark: SparkSession, root: str, url: str,
     return sinks.jdbc_overwrite(history.driver_average_load(spark, root), url, table, properties)
 
 
+def load_form_averages(spark: SparkSession, root: str, url: str, table: str = "historical_averages",
+                       properties: dict | None = None) -> int:
+    """Truncate and reload the serving table of driver and team form; returns the rows loaded."""
+    return sinks.jdbc_overwrite(live.form_average_build(spark, root), url, table, properties)
+
+
 def export_lap_stats_text(spark: SparkSession, root: str, path: str) -> None:
     """Write the lap statistics lines as a text folder."""
     sinks.write_lines(history.lap_stats_text_export(spark, root), path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.laps import read_stats_lines
 from paddock.sources.schemas import CIRCUITS, DECLARED
 
 # Raw fan posts as landed CSV: thirteen string columns.
@@ -32,6 +33,13 @@ def read_stats_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     return spark.read.schema(STATS_SCHEMA).option("sep", sep).csv(path)
 
 
+def read_stats_file(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Typed rows of a statistics file; lines of another form are written to ``quarantine``."""
+    lines = read_stats_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    lines.filter("stats IS NULL").select("line").write.mode("overwrite").text(quarantine)
+    return lines.filter("stats IS NOT NULL").select("stats.*")
+
+
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
     """The circuit dimension from one JSON array of circuit objects."""
     return spark.read.schema(CIRCUITS).option("multiLine", True).json(path)

@@ -129,7 +129,6 @@ def test_supplied_translations_and_lexicon(spark):
     assert sorted((r.english_text, r.sentiment) for r in rows) == [
         ("plain toast", "neutral"), ("soggy spoon", "negative"), ("soggy spoon", "negative"),
         ("the Löffel fehlt", "neutral"), ("the cheese is gooey", "positive")]
-    assert [r.text for r in P.untranslated_texts(df, known).collect()] == ["der Löffel fehlt"]
 
 
 def test_busy_second_keeps_every_post(spark):
@@ -147,3 +146,36 @@ def test_language_model_follows_its_corpus(spark, sf_small):
     # A made-up language code, in documents landed later.
     docs.withColumn("lang", F.lit("xx")).write.mode("append").parquet(f"{root}/documents.parquet")
     assert "xx" not in first and "xx" in plan.language_model(spark, root).stages[-1].getLabels()
+
+
+def test_texts_to_translate(spark, sf_small):
+    from paddock.operators.mood import usable_translations
+    model = plan.sample_language_model(spark, sf_small)
+    got = plan.untranslated_fan_posts(spark, sf_small).collect()
+    counts = {r.text: r["count"] for r in spark.read.parquet(f"{sf_small}/fan_posts.parquet").groupBy("text").count().collect()}
+    usable = {r.text for r in usable_translations(spark.read.parquet(f"{sf_small}/translations.parquet")).collect()}
+    assert got and not usable & {r.text for r in got}
+    assert all(r.posts == counts[r.text] and r.detected_language in ("fr", "de", "es", "unknown") for r in got)
+    # Every foreign text that has no translation is listed.
+    labels = P.detect_language(plan.fan_post_clean_text(spark, sf_small), model).collect()
+    assert {r.text for r in got} == {r.text for r in labels if r.detected_language != "en" and len(r.clean_text) >= 3} - usable
+
+
+def test_sample_language_model_on_held_out_samples(spark, sf_mid):
+    samples = spark.read.parquet(f"{sf_mid}/language_samples.parquet").filter("sample_id % 5 = 0")
+    assert P.language_accuracy(plan.sample_language_model(spark, sf_mid), samples) >= 0.95
+
+
+def test_weighted_words_and_late_translations(spark):
+    import datetime as dt
+    from paddock.operators.mood import weighted_sentiment
+    # Made-up texts, translations and word weights for the test.
+    day = lambda n: dt.datetime(2024, 5, n)
+    texts = spark.createDataFrame([("le fromage",), ("le fromage",), ("Gooey-gooey toast",), ("a!",), ("",), ("blank",)], "text string")
+    known = spark.createDataFrame([("le fromage", "soggy", day(1)), ("le fromage", "gooey soggy", day(2)), ("le fromage", None, day(3)),
+                                   ("blank", " \t", day(4)), ("le fromage", "zest", day(2))],
+                                  "text string, english_text string, translated_at timestamp")
+    lexicon = spark.createDataFrame([("GOOEY", 2), ("gooey", 1), ("soggy", -5), ("toast", None), ("gooey toast", 9)], "term string, weight int")
+    rows = {r.text: (r.english_text, r.score, r.sentiment) for r in weighted_sentiment(texts, known, lexicon).collect()}
+    assert rows == {"le fromage": ("gooey soggy", -2, "negative"), "Gooey-gooey toast": ("Gooey-gooey toast", 0, "neutral"),
+                    "a!": ("a!", None, "no text"), "": ("", None, "no text"), "blank": ("blank", 0, "neutral")}

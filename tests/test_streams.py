@@ -132,18 +132,74 @@ def test_archive_from_topic_envelope(spark, sf_small):
     assert same(archive.session_archive_lines(archive.messages_from_topic(topic)), history.session_archive(spark, sf_small))
 
 
-def test_lap_events_from_messages_and_missing_team(spark, sf_small):
-    from paddock.operators import enrich
+def as_messages(values):
+    """Message values with a topic position each, the way they land."""
+    position = F.struct(F.lit("laps").alias("topic"), F.lit(0).alias("msg_partition"),
+                        F.monotonically_increasing_id().alias("msg_offset"))
+    return values.select(position.alias("p"), "value").select("p.*", "value").withColumn(
+        "published_at", F.lit("2024-06-01").cast("timestamp"))
+
+
+def test_lap_events_survive_their_messages(spark, sf_small):
+    from paddock.operators.lap_messages import broken_messages, decoded_events
     from paddock.sources.sinks import as_json_messages
-    from paddock.streaming.predictions import events_from_topic
     events = live.live_lap_events(spark, sf_small).checkpoint()
-    assert same(events_from_topic(as_json_messages(events)), events)
-    # A made-up message with a bad lap number and no team.
-    bad = spark.createDataFrame([('{"id":"a","driver":"QQQ","lapNumber":"x","lapTime_ms":5}',)], "value string")
+    messages = as_messages(as_json_messages(events))
+    assert same(decoded_events(messages).select(events.columns), events)
+    assert not broken_messages(messages).take(1)
+
+
+# Made-up message values, deliberately damaged or incomplete.
+GOOD_VALUES = ['{"id":"a","driver":"QQQ","lapNumber":"x","lapTime_ms":5}', '{"pitTime_ms":22500.0,"Driver":"no","feed":{"x":[1]}}',
+               ' {} \n', '{"driver":"a } b","constructor":null}']
+BROKEN_VALUES = [None, "", "null", "17", '"text"', "[]", '[{"id":"a"}]', '{"id":"a"', '{"id":"a"} {"id":"b"}', '{"id":"a"},{"id":"b"}',
+                 "{id}", '{"id":"a"} x']
+
+
+def test_broken_messages_are_told_from_incomplete_ones(spark):
+    from paddock.operators.lap_messages import broken_messages, decoded_events
+    messages = as_messages(spark.createDataFrame([(v,) for v in GOOD_VALUES + BROKEN_VALUES], "value string"))
+    events = decoded_events(messages).orderBy("msg_offset").collect()
+    assert [(e.driver, e.constructor, e.lapNumber, e.pitTime_ms, e.lapTime_ms) for e in events] == [
+        ("QQQ", None, None, None, 5), (None, None, None, 22500, None), (None,) * 5, ("a } b", None, None, None, None)]
+    broken = broken_messages(messages)
+    assert sorted(r.value or "" for r in broken.collect()) == sorted(v or "" for v in BROKEN_VALUES)
+    assert broken.filter("reason = 'null value'").count() == 1
+
+
+def test_message_predictions_resume_without_loss(spark, sf_small, sf_mid):
+    import json
+    import math
+    from paddock.operators import models
+    from paddock.streaming.predictions import message_predictions_from_table
+    lap_model = models.train_lap_model(spark.read.parquet(f"{sf_mid}/lap_features.parquet"),
+                                       models.BoostParams(max_rounds=5, patience=2))
     form = spark.read.parquet(f"{sf_small}/form_averages.parquet")
-    row = enrich.attach_form(events_from_topic(bad), form).first()
-    assert (row.id, row.lapNumber, row.constructor) == ("a", None, None)
-    assert (row.avgDriverFinish, row.avgConstructorFinish) == (15.0, 10.0)
+    landed = land_in_parts(spark, sf_small, "lap_messages", 3, ["published_at", "msg_offset"])
+    messages = spark.read.parquet(f"{sf_small}/lap_messages.parquet").collect()
+    work = tempfile.mkdtemp(prefix="paddock-work-")
+    first = message_predictions_from_table(spark, f"{landed}/all", lap_model, form, work).collect()
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(value), dict)
+        except (TypeError, ValueError):
+            return False
+
+    position = lambda r: (r.topic, r.msg_partition, r.msg_offset)
+    values = {position(m): m.value for m in messages}
+    assert sorted(map(position, first)) == sorted(p for p, v in values.items() if is_object(v))
+    quarantined = spark.read.parquet(f"{work}/quarantine").collect()
+    assert sorted(map(position, quarantined)) == sorted(p for p, v in values.items() if not is_object(v))
+    by_value = {}
+    for r in first:
+        assert math.isfinite(r.predicted_lap_time_ms)
+        assert by_value.setdefault(values[position(r)], r.predicted_lap_time_ms) == r.predicted_lap_time_ms
+    # More messages land after a stop: the restart reads just those.
+    more = spark.createDataFrame(messages[:7], spark.read.parquet(f"{sf_small}/lap_messages.parquet").schema)
+    more.withColumn("topic", F.lit("second")).write.mode("append").parquet(f"{landed}/all/lap_messages.parquet")
+    again = message_predictions_from_table(spark, f"{landed}/all", lap_model, form, work)
+    assert again.count() == len(first) + sum(is_object(m.value) for m in messages[:7])
 
 
 def test_stream_messages_to_folder(spark, sf_small):
