@@ -90,9 +90,9 @@ class Words:
     splits: np.ndarray
 
 
-def words_of(block: TextBlock) -> Words:
-    """Maximal runs of bytes other than the six separators; no word spans two documents."""
-    solid = ~SPACE[block.data]
+def words_of(block: TextBlock, separators: np.ndarray = SPACE) -> Words:
+    """Maximal runs of bytes other than the separators, white space by default; no word spans two documents."""
+    solid = ~separators[block.data]
     n = len(solid)
     first = solid.copy()
     first[1:] &= ~solid[:-1]
