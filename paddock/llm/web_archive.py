@@ -43,6 +43,7 @@ MOST_BLOCKS = 50_000
 KEY_CHARS = 200
 # Records that lie close together are fetched by one read of about this size.
 READ_BYTES = 4_000_000
+TASK_BYTES = 64_000_000
 COMPRESSION = 4
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -271,9 +272,12 @@ def read_records(archive: WebArchive, captures: DataFrame, payloads: bool = True
                 yield pa.RecordBatch.from_pylist(rows, shape)
                 at = until
 
-    # Records are read in the order in which they lie, a stretch of an archive per group.
-    stretch = F.floor(F.col("offset") / (16 * READ_BYTES))
-    return (captures.select("file", "offset", "size").withColumn("_stretch", stretch).repartition("file", "_stretch")
+    # Places are short but records long, so the number of tasks follows the bytes to read. Records are
+    # read in the order in which they lie, a stretch of an archive per group.
+    places = stored(captures.select("file", "offset", "size"), "places")
+    tasks = (places.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + places.sparkSession.sparkContext.defaultParallelism
+    stretch = F.floor(F.col("offset") / (4 * READ_BYTES))
+    return (places.withColumn("_stretch", stretch).repartition(tasks, "file", "_stretch")
             .sortWithinPartitions("file", "offset").drop("_stretch").mapInArrow(read, schema))
 
 
