@@ -88,13 +88,13 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
         np.add.at(edges, at[twice] + RUN_WORDS, -1)
         repeated_words = np.cumsum(edges)[:-1] > 0
 
-        # A line ends at a line feed or at the end of its document.
-        feeds = np.flatnonzero(data == 10)
-        ends = np.sort(np.concatenate([feeds, block.offsets[1:]]))
-        line_row = np.searchsorted(block.offsets[1:], ends, side="left")
-        feed_end = np.isin(ends, feeds) & (ends < block.offsets[1:][np.minimum(line_row, n - 1)])
-        starts = np.concatenate([[0], ends[:-1] + feed_end[:-1]])
-        starts = np.minimum(np.maximum(starts, 0), ends)
+        # A line runs from the start of its document or a line feed to the next feed or the end of
+        # the document. Adding the row keeps the limits of neighbouring documents apart.
+        rows, feeds = np.arange(n), np.flatnonzero(data == 10)
+        feed_row = np.searchsorted(block.offsets, feeds, side="right") - 1
+        line_row = np.sort(np.concatenate([rows, feed_row]))
+        starts = np.sort(np.concatenate([block.offsets[:-1] + rows, feeds + 1 + feed_row])) - line_row
+        ends = np.sort(np.concatenate([block.offsets[1:] + rows, feeds + feed_row])) - line_row
         solid = np.concatenate([[0], np.cumsum(~arrays.SPACE[data])])
         full = np.flatnonzero(solid[ends] > solid[starts])
         lines, line_row = arrays.span_hashes(sums, starts[full], ends[full]), line_row[full]
