@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -40,14 +40,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, up to exponent ``n``."""
-    if "up" not in _powers or len(_powers["up"]) <= n:
-        size = max(n + 1, BLOCK_BYTES + 1)
+    """Powers of the hash base and of its inverse modulo 2**64, up to exponent ``n``.
+
+    Those for a block of the usual size are kept; a very long document has its own.
+    """
+    tables = _powers if n <= BLOCK_BYTES else {}
+    if not tables:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, dtype=np.uint64)
+            steps = np.full(max(n, BLOCK_BYTES) + 1, base, dtype=np.uint64)
             steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+            tables[name] = np.multiply.accumulate(steps)
+    return tables["up"], tables["down"]
 
 
 @dataclass

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paddock.llm.memory import frugal
+
 _PARTS = 64
 
 
@@ -45,6 +47,6 @@ def corpus_counters(docs: DataFrame, fill: Callable[[np.ndarray, pa.RecordBatch]
 
     kind = "part int, counts binary"
     table = np.zeros((_PARTS, width), dtype=np.float32)
-    for part, raw in docs.mapInArrow(count, kind).repartition(_PARTS, "part").mapInArrow(add, kind).collect():
+    for part, raw in docs.mapInArrow(frugal(count), kind).repartition(_PARTS, "part").mapInArrow(frugal(add), kind).collect():
         table[part] = unpacked(raw)
     return table.reshape(-1)

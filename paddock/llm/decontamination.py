@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import arrays
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -149,7 +150,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
     items = (benchmark.filter(F.col(item_key).isNotNull())
              .select(F.col(item_key).cast("long").alias("item_id"), F.col("text").cast("string").alias("text")))
     kind = "hash long, place long, size long, slots array<long>, template long, few_slots boolean"
-    item_windows = stored(items.mapInArrow(lambda b: _windows(b, "item_id", None), f"item_id long, {kind}")
+    item_windows = stored(items.mapInArrow(frugal(lambda b: _windows(b, "item_id", None)), f"item_id long, {kind}")
                           .dropDuplicates(["item_id", "hash"]), "benchmark_windows")
     spark, hits = documents.sparkSession, None
     different = item_windows.select("size", "hash").distinct()
@@ -161,7 +162,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
             continue
         wanted = spark.sparkContext.broadcast({
             int(size): np.sort(hashes.to_numpy().view(np.uint64)) for size, hashes in rows.groupby("size")["hash"]})
-        found = docs.mapInArrow(lambda b, w=wanted: _windows(b, "doc_id", w.value), f"doc_id long, {kind}")
+        found = docs.mapInArrow(frugal(lambda b, w=wanted: _windows(b, "doc_id", w.value)), f"doc_id long, {kind}")
         hits = found if hits is None else hits.unionByName(found)
     if hits is None:
         hits = spark.createDataFrame([], f"doc_id long, {kind}")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import arrays
+from paddock.llm.memory import frugal
 from paddock.sources.tables import load
 
 # Fingerprints are runs of this many words; every WINDOW neighbouring runs keep at least one.
@@ -148,7 +149,7 @@ def license_matches(documents: DataFrame, templates: dict[str, str] | None = Non
                      pa.array(end, pa.int64())], names=["doc_id", "license", "coverage", "start", "end"])
 
     docs = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return docs.mapInArrow(scan, "doc_id long, license string, coverage double, start long, end long")
+    return docs.mapInArrow(frugal(scan), "doc_id long, license string, coverage double, start long, end long")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import arrays
 from paddock.llm.counters import corpus_counters
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -92,7 +93,7 @@ def document_vectors(docs: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1, dtype=np.int32) * SIZE), pa.array(mean.ravel()))],
                     names=["doc_id", "vector"])
 
-    return docs.mapInArrow(pool, "doc_id long, vector array<float>")
+    return docs.mapInArrow(frugal(pool), "doc_id long, vector array<float>")
 
 
 @dataclass

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import arrays
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -124,7 +125,7 @@ def measured(documents: DataFrame, text: str, key: str, group: tuple[str, str])
                 [batch.column(c) for c in ("doc_id", "lang", "source")] + [pa.array(counts[c]) for c in _COUNTS],
                 names=["doc_id", "lang", "source", *_COUNTS])
 
-    return docs.mapInArrow(count, "doc_id long, lang string, source string, "
+    return docs.mapInArrow(frugal(count), "doc_id long, lang string, source string, "
                                   + ", ".join(f"{c} long" for c in _COUNTS))
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import arrays
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -65,7 +66,7 @@ def term_totals(documents: DataFrame) -> tuple[int, int]:
                 found, total = found + int((sizes > 0).sum()), total + int(sizes.sum())
         yield pa.RecordBatch.from_pydict({"found": [found], "total": [total]})
 
-    row = documents.select("text").mapInArrow(count, "found long, total long").agg(F.sum("found"), F.sum("total")).collect()[0]
+    row = documents.select("text").mapInArrow(frugal(count), "found long, total long").agg(F.sum("found"), F.sum("total")).collect()[0]
     return row[0] or 0, row[1] or 0
 
 
@@ -200,7 +201,7 @@ def build_index(documents: DataFrame, text: str = "text", key: str = "doc_id") -
             yield shard(parts)
 
     columns = "ids binary, terms binary, holders binary, rows binary, cells binary, sizes array<long>"
-    return stored(docs.mapInArrow(build, columns).filter(F.octet_length("terms") > 0), "term_index"), found
+    return stored(docs.mapInArrow(frugal(build), columns).filter(F.octet_length("terms") > 0), "term_index"), found
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[object, dict[int, int]]]]:
@@ -232,7 +233,7 @@ def _holders(index: DataFrame, terms: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"term": some, "holders": found[some]})
 
     total = np.zeros(len(terms), dtype=np.int64)
-    for term, holders in (index.select("terms", "holders").mapInArrow(count, "term long, holders long")
+    for term, holders in (index.select("terms", "holders").mapInArrow(frugal(count), "term long, holders long")
                           .groupBy("term").agg(F.sum("holders")).collect()):
         total[term] = holders
     return total
@@ -270,7 +271,7 @@ def _search_block(index: DataFrame, found: int, block: list[tuple[object, dict[i
         item, doc_id, score = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (item, doc_id, score)], names=["item", "doc_id", "score"])
 
-    return index.mapInArrow(search, "item long, doc_id long, score long")
+    return index.mapInArrow(frugal(search), "item long, doc_id long, score long")
 
 
 def ranked_documents(documents: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",

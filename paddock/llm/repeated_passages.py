@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import arrays
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -75,7 +76,7 @@ def _parse(docs: DataFrame) -> DataFrame:
                      pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64))],
                     names=["doc_id", "at", "trigger", "phrase"])
 
-    return docs.mapInArrow(parse, "doc_id long, at int, trigger long, phrase long")
+    return docs.mapInArrow(frugal(parse), "doc_id long, at int, trigger long, phrase long")
 
 
 def _judged(parsed: DataFrame) -> DataFrame:
@@ -169,9 +170,9 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
     docs = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     judged = stored(_judged(_parse(docs.filter(F.col("doc_id").isNotNull()))), "judged_triggers")
     phrases = (docs.join(judged.filter(F.size("open") > 0).select("doc_id", "open"), "doc_id")
-               .mapInArrow(_dictionary, "trigger long, doc_id long, at int, before int, phrase binary"))
+               .mapInArrow(frugal(_dictionary), "trigger long, doc_id long, at int, before int, phrase binary"))
     spans = (phrases.repartition("trigger").sortWithinPartitions("trigger")
-             .mapInArrow(_order_suffixes, "doc_id long, start long, end long")
+             .mapInArrow(frugal(_order_suffixes), "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def cut(batches):
@@ -192,7 +193,7 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
                  pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
     return (docs.join(judged.select("doc_id", "whole"), "doc_id", "left").join(spans, "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_bytes long, removed array<array<long>>, kept binary"))
+            .mapInArrow(frugal(cut), "doc_id long, n_bytes long, removed array<array<long>>, kept binary"))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

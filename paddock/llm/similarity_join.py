@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from paddock.llm import arrays
 from paddock.llm.components import connected_components
 from paddock.llm.counters import corpus_counters
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -121,7 +122,7 @@ def _prefix_table(docs: DataFrame) -> DataFrame:
             if rows:
                 yield out()
 
-    return docs.mapInArrow(prefixes, "doc_id long, n_shingles long, digest binary, matches int, "
+    return docs.mapInArrow(frugal(prefixes), "doc_id long, n_shingles long, digest binary, matches int, "
                                      "n_common int, prefix array<long>")
 
 
@@ -176,7 +177,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     with_texts = (pairs.select("a", "b")
                   .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return with_texts.mapInArrow(similar, "a long, b long")
+    return with_texts.mapInArrow(frugal(similar), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

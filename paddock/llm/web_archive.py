@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.session import scratch_folder
 from paddock.sources.tables import load
@@ -162,7 +163,7 @@ def write_archive(pages: DataFrame, key: str = "page_id", url: str = "url", html
             if file is not None:
                 file.close()
 
-    captures = stored(placed.mapInArrow(write, "key string, file string, offset long, size long"), "captures")
+    captures = stored(placed.mapInArrow(frugal(write), "key string, file string, offset long, size long"), "captures")
     return WebArchive(folder, _write_index(captures, folder))
 
 
@@ -194,7 +195,7 @@ def _write_index(captures: DataFrame, folder: str) -> DataFrame:
     # Captures of one address may fill many blocks, so the place in the archives orders them too.
     order = ["key", "file", "offset"]
     return stored(captures.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInArrow(write, "part long, first_key string, file string, offset long, size long"), "capture_directory")
+                  .mapInArrow(frugal(write), "part long, first_key string, file string, offset long, size long"), "capture_directory")
 
 
 def find_captures(archive: WebArchive, addresses: DataFrame, url: str = "url") -> DataFrame:
@@ -242,8 +243,8 @@ def find_captures(archive: WebArchive, addresses: DataFrame, url: str = "url") -
                 names=["file", "offset", "size"])
 
     keys = addresses.select(capture_key(F.col(url).cast("string")).alias("key")).distinct()
-    return (keys.mapInArrow(choose, "key string, block long").repartition("block").sortWithinPartitions("block")
-            .mapInArrow(search, "file string, offset long, size long"))
+    return (keys.mapInArrow(frugal(choose), "key string, block long").repartition("block").sortWithinPartitions("block")
+            .mapInArrow(frugal(search), "file string, offset long, size long"))
 
 
 def read_records(archive: WebArchive, captures: DataFrame, payloads: bool = True) -> DataFrame:
@@ -278,7 +279,7 @@ def read_records(archive: WebArchive, captures: DataFrame, payloads: bool = True
     tasks = (places.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + places.sparkSession.sparkContext.defaultParallelism
     stretch = F.floor(F.col("offset") / (4 * READ_BYTES))
     return (places.withColumn("_stretch", stretch).repartition(tasks, "file", "_stretch")
-            .sortWithinPartitions("file", "offset").drop("_stretch").mapInArrow(read, schema))
+            .sortWithinPartitions("file", "offset").drop("_stretch").mapInArrow(frugal(read), schema))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

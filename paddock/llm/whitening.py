@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.memory import frugal
 from paddock.llm.scratch import stored
 from paddock.sources.tables import load
 
@@ -96,7 +97,7 @@ class Fit:
             yield pa.RecordBatch.from_pydict({"part": [found.tobytes()]})
 
         # Every task gives one short array; one more task adds them up as they come.
-        (found,), = self.vectors.mapInArrow(add, "part binary").repartition(1).mapInArrow(join, "part binary").collect()
+        (found,), = self.vectors.mapInArrow(frugal(add), "part binary").repartition(1).mapInArrow(frugal(join), "part binary").collect()
         return np.frombuffer(found)
 
 
@@ -106,7 +107,7 @@ def fit_vectors(vectors: DataFrame, width: int) -> Fit:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"x": pa.array([_packed(r) for r in _matrix(batch.column("x"))], pa.binary())})
 
-    different = stored(vectors.select("x").mapInArrow(pack, "x binary").distinct(), "different_vectors")
+    different = stored(vectors.select("x").mapInArrow(frugal(pack), "x binary").distinct(), "different_vectors")
     fit = Fit(different, different.count(), [0] * width)
     if not fit.n:
         return fit
@@ -229,7 +230,7 @@ def whitened_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "
                      pa.array(np.full(size * k, error))],
                     names=["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"])
 
-    return vectors.mapInArrow(place, schema)
+    return vectors.mapInArrow(frugal(place), schema)
 
 
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
