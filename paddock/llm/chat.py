@@ -12,6 +12,8 @@ never count for the loss, so every assistant text is learnt once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,26 @@ BYTES_PER_TOKEN = 4
 MARK_TOKENS = 4
 
 TURN_END = "</s>"
-# Control strings of this template and of other common ones, split after their first character.
-_CONTROL = r"([<\[|])(\\*)(\||/?s>|/?INST\]|>)"
-_ESCAPED = r"([<\[|])\\(\\*)(\||/?s>|/?INST\]|>)"
+# Control strings of this template and of other common ones, split after their first character. What
+# follows is only looked at, so control strings that overlap are each found.
+_FOLLOWS = r"(?=\||/?s>|/?INST\]|>)"
+_CONTROL = r"([<\[|])(\\*)" + _FOLLOWS
+_ESCAPED = r"([<\[|])\\(\\*)" + _FOLLOWS
 
 
 def escaped(text: Column) -> Column:
     """The text with every control string made harmless; ``unescaped`` is its exact inverse."""
-    return F.regexp_replace(text, _CONTROL, r"$1\\$2$3")
+    return F.regexp_replace(text, _CONTROL, r"$1\\$2")
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, _ESCAPED, "$1$2$3")
+    return F.regexp_replace(text, _ESCAPED, "$1$2")
+
+
+def _between_marks(change: Callable[[Column], Column], role: Column) -> Column:
+    """A role changed as it stands between the marks around it, which may form control strings with it."""
+    whole = change(F.concat(F.lit("|"), role, F.lit("|")))
+    return F.substring(whole, F.lit(2), F.length(whole) - 2)
 
 
 def _window_openings(placed: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
@@ -101,7 +111,7 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
              .filter(is_new | F.col("system_fits") | (~is_system & (
                  F.col("new_tokens") + F.col("system_tokens") + F.col("window_until") - F.col("until") + F.col("tokens")
                  <= window_tokens))))
-    opening = F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>"))
+    opening = F.concat(F.lit("<|"), _between_marks(escaped, F.col("role")), F.lit("|>"))
     written = (shown.withColumn("new", F.col("shown") == F.col("window"))
                .withColumn("opening", opening).withColumn("body", escaped(F.col("text")))
                .withColumn("piece", F.concat("opening", "body", F.lit(TURN_END))))
@@ -124,7 +134,7 @@ def read_turns(formatted: Column, new_from: Column) -> Column:
 
     def turn(piece: Column) -> Column:
         size = F.instr(piece, F.lit("|>"))
-        return F.struct(unescaped(F.substring(piece, F.lit(3), size - 3)).alias("role"),
+        return F.struct(_between_marks(unescaped, F.substring(piece, F.lit(3), size - 3)).alias("role"),
                         unescaped(F.substring(piece, size + 2, F.length(piece))).alias("text"))
 
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)

@@ -24,8 +24,11 @@ from paddock.sources.tables import load
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>"
     r"|<(script|style|noscript|template|title|svg|select|textarea|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<(/?)([a-z][^\s/>]*+)([^>]*+)>""",
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<(/?)([a-z][^\s/>]*+)([^>]*+)>""",
     re.S | re.I)
+# A comment, script or the like that runs to the end of the page.
+_UNCLOSED = re.compile(r"<!--(?!.*-->\Z)|<(script|style|noscript|template|title|svg|select|textarea|iframe)(?=[\s/>])"
+                       r"(?!.*(?:</\1\s*+>|/>)\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -45,24 +48,52 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+@dataclass
+class Opened:
+    """An open element: its tag, what it and all elements around it are called, and whether a link is among them."""
+    tag: str
+    names: frozenset[str] = frozenset()
+    linked: bool = False
+
+    def within(self, tag: str, names: frozenset[str]) -> "Opened":
+        return Opened(tag, self.names if names <= self.names else self.names | names, self.linked or tag == "a")
+
+
 def page_blocks(page: str) -> list[tuple[str, Block]]:
-    """The blocks of a page that have text, in page order."""
-    open_: list[tuple[str, frozenset[str]]] = []
-    blocks, current, at = [Block()], None, 0
+    """The blocks of a page that have text, in page order.
+
+    Each open element carries the names of all around it, so the time grows with the page
+    and not with the depth of its nesting.
+    """
+    open_, places = [Opened("")], {}
+    blocks, at = [Block()], 0
+    # Places of the open elements that are not inline, the innermost last.
+    solid: list[int] = []
 
     def add(text: str) -> None:
         block = blocks[-1]
         if not block.parts and not text.strip():
             return
         if not block.parts:
-            block.surroundings = frozenset().union(*(names for _, names in open_))
+            block.surroundings = open_[-1].names
         block.parts.append(text)
-        if any(tag == "a" for tag, _ in open_):
+        if open_[-1].linked:
             block.linked += len(text)
 
-    for found in _TOKEN.finditer(page):
+    def close(depth: int) -> None:
+        while len(open_) > depth:
+            tag = open_.pop().tag
+            places[tag].pop()
+            if tag not in INLINE:
+                solid.pop()
+
+    # Nothing behind the last '>' is a tag; looking for its end there would cost a pass over the rest each time.
+    last = page.rfind(">") + 1
+    for found in _TOKEN.finditer(page, 0, last):
         add(page[at:found.start()])
         at = found.end()
+        if at == last and _UNCLOSED.match(found.group()):
+            at = len(page)
         closing, tag, attributes = found.group(2, 3, 4) if found.group(3) else found.group(5, 6, 7)
         if not tag:
             continue
@@ -71,14 +102,17 @@ def page_blocks(page: str) -> list[tuple[str, Block]]:
             add(" ")
         elif tag not in INLINE and blocks[-1].parts:
             blocks.append(Block())
-        if closing or tag in _SELF_CLOSING:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
-            if depth is not None and (closing or all(t in INLINE for t, _ in open_[depth + 1:])):
-                del open_[depth:]
+        if (closing or tag in _SELF_CLOSING) and places.get(tag):
+            depth = places[tag][-1]
+            if closing or solid[-1] <= depth:
+                close(depth)
         if not closing and tag not in VOID:
             words = (w for groups in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower()))
-            open_.append((tag, frozenset([f"in {tag}", *(f"named {w}" for w in words if w)])))
-    add(page[at:])
+            places.setdefault(tag, []).append(len(open_))
+            if tag not in INLINE:
+                solid.append(len(open_))
+            open_.append(open_[-1].within(tag, frozenset([f"in {tag}", *(f"named {w}" for w in words if w)])))
+    add(page[at:].partition("<!--")[0])
     return [(text, b) for b in blocks if b.parts and (text := b.text())]
 
 

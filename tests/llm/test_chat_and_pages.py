@@ -25,6 +25,20 @@ def test_turns_and_learnt_text_are_read_back(spark):
     assert training_windows(df.limit(0)).count() == 0
 
 
+def test_any_string_is_read_back_as_role_and_text(spark):
+    import random
+    r = random.Random(6)
+    # Made-up roles and texts of the characters that control strings consist of.
+    string = lambda: "".join(r.choice(["<", "|", ">", "\\", "/", "s", "[", "INST]", "</s>", "a"]) for _ in range(r.randint(0, 7)))
+    turns = [(k // 20, k % 20, string(), string()) for k in range(6000)]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    out = training_windows(df, 10**6).select("conv_id", "formatted", read_turns(F.col("formatted"), F.col("new_from")).alias("turns")).collect()
+    assert {(row.conv_id, k, t.role, t.text) for row in out for k, t in enumerate(row.turns)} == set(turns)
+    for row in out:
+        assert [row.formatted.count(mark) for mark in ("<|", "|>", "</s>")] == [20] * 3
+        assert not any(mark in row.formatted for mark in ("<s>", "[INST]", "[/INST]"))
+
+
 def test_no_window_exceeds_its_tokens(spark):
     # Made-up turns of given token counts, marks included.
     talks = {1: [37, 1500, 1535, 20], 2: [37, *[300] * 40], 3: [900, 500, 1500, 1600, 30, 2030, 5], 4: [37, 1000, 1011]}
@@ -60,3 +74,13 @@ def test_odd_pages(spark):
     got = page_texts(spark.createDataFrame(rows, "page_id long, html string, text string"), model=model)
     assert got.columns == ["page_id", "text"] and got.count() == 6
     assert [r.text for r in got.filter("page_id in (2, 3, 4)").collect()] == ["", "", ""]
+
+
+def test_broken_markup_takes_no_longer_than_its_length():
+    import time
+    began = time.process_time()
+    for piece in ("<div>x", "<a ", '<a x="', "<svg x", "<a x='y' ", "<script ", "</script", "<a '>' ", "<!-- "):
+        page_blocks(piece * 20_000)
+    assert time.process_time() - began < 5
+    assert [t for t, _ in page_blocks("<p>one<!-- two")] == [t for t, _ in page_blocks("<p>one<script>two")] == ["one"]
+    assert [t for t, _ in page_blocks("<p>one<svg>x<b>two")] == ["one"] and [t for t, _ in page_blocks("<p>one <a two")] == ["one <a two"]
