@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import enrich, forecast, form
-from paddock.sources.saved import model_folder
+from paddock.sources.saved import model_folder, written_first
 from paddock.sources.tables import load
 
 LAP_COLUMNS = ("session_key", "driver_number", "lap_number", "position", "stint",
@@ -48,9 +48,9 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_event_dimensions(spark: SparkSession, root: str, year: int | None = None):
     """The static sides of lap enrichment: race sessions, coordinates, roster, pit times."""
-    sm = session_meetings(spark, root)
-    return (enrich.race_sessions_of(sm, year), meeting_coordinates(spark, root),
-            driver_roster(spark, root), lap_pit_times(spark, root))
+    races = enrich.race_sessions_of(session_meetings(spark, root), year)
+    return (written_first(races, "race_sessions"), written_first(meeting_coordinates(spark, root), "meeting_coordinates"),
+            written_first(driver_roster(spark, root), "driver_roster"), lap_pit_times(spark, root))
 
 
 def live_lap_events(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import features
+from paddock.sources.saved import written_first
 from paddock.sources.tables import load
 
 
@@ -20,7 +21,7 @@ def category_codes(spark: SparkSession, root: str) -> DataFrame:
 def encoded_lap_features(spark: SparkSession, root: str) -> DataFrame:
     """Every lap with its category columns encoded by the training codes."""
     laps = _laps(spark, root)
-    enc = features.apply_category_codes(laps, features.fit_category_codes(laps))
+    enc = features.apply_category_codes(laps, written_first(features.fit_category_codes(laps), "category_codes"))
     return enc.select("row_id", *features.CATEGORY_COLUMNS,
                       *[f"{c}_code" for c in features.CATEGORY_COLUMNS])
 
@@ -28,8 +29,8 @@ def encoded_lap_features(spark: SparkSession, root: str) -> DataFrame:
 def lap_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ordered 15-value feature vector and label of every lap."""
     laps = _laps(spark, root)
-    return features.feature_vectors(
-        features.apply_category_codes(laps, features.fit_category_codes(laps)))
+    codes = written_first(features.fit_category_codes(laps), "category_codes")
+    return features.feature_vectors(features.apply_category_codes(laps, codes))
 
 
 def training_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -55,5 +56,3 @@ def lap_sequences(spark: SparkSession, root: str) -> DataFrame:
 def mean_predictor_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Error of the constant mean predictor on the test laps."""
     return features.mean_predictor_metrics(_laps(spark, root))
-
-

@@ -1,14 +1,14 @@
-"""Where fitted models are saved: by their input table's content and their settings."""
+"""Saved models, found by their input table's content and their settings, and intermediate tables."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.session import checkpoint_root
+from paddock.session import checkpoint_root, scratch_folder
 from paddock.sources.tables import table_path
 
 
@@ -28,3 +28,14 @@ def model_folder(spark: SparkSession, root: str, table: str, kind: str, settings
     key = hashlib.sha256(json.dumps([input_version(spark, root, table), settings],
                                     sort_keys=True).encode()).hexdigest()[:20]
     return f"{checkpoint_root(spark)}/paddock/models/{kind}/{key}"
+
+
+def written_first(df: DataFrame, purpose: str) -> DataFrame:
+    """A small table written to the shared folder and read back, before it meets a large one.
+
+    Spark then knows its real size when it plans the join: it sends the small table to every task
+    and leaves the large one in place, instead of shuffling both by a key of few values.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

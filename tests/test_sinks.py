@@ -179,3 +179,16 @@ def test_archive_keeps_empty_key_parts_and_documents_store(spark, sf_small):
     assert n == stored.count() and set(stored.columns) == {"user", "tweet", "metadata"}
     loads.publish_post_messages(spark, sf_small, path=f"{work}/msgs")
     assert spark.read.json(f"{work}/msgs").count() == n
+
+
+def test_delimited_text_and_form_table(spark, sf_small):
+    from paddock.plans import live
+    from paddock.sources import files, sinks
+    work = tempfile.mkdtemp(prefix="paddock-csv-")
+    results = spark.createDataFrame([('A, "B"', "1", "1:30.123"), ("C", None, "DNF")], files.RACE_RESULT_SCHEMA)
+    sinks.write_delimited(results, f"{work}/results")
+    back = files.read_csv(spark, f"{work}/results", files.RACE_RESULT_SCHEMA)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, results.collect()))
+    # The form job's rows fit the readers of the table they replace.
+    form = live.form_average_build(spark, sf_small)
+    assert form.columns[:4] == spark.read.parquet(f"{sf_small}/form_averages.parquet").columns
