@@ -40,17 +40,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, up to exponent ``n``.
-
-    Those for a block of the usual size are kept; a very long document has its own.
-    """
-    tables = _powers if n <= BLOCK_BYTES else {}
-    if not tables:
+    """Powers of the hash base and of its inverse modulo 2**64, up to exponent ``n``."""
+    if "up" not in _powers or len(_powers["up"]) <= n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(max(n, BLOCK_BYTES) + 1, base, dtype=np.uint64)
             steps[0] = 1
-            tables[name] = np.multiply.accumulate(steps)
-    return tables["up"], tables["down"]
+            _powers[name] = np.multiply.accumulate(steps)
+    return _powers["up"], _powers["down"]
+
+
+def forget_long_tables() -> None:
+    """Drops power tables that a very long text has made larger than a usual block needs."""
+    if "up" in _powers and len(_powers["up"]) > BLOCK_BYTES + 1:
+        _powers.clear()
 
 
 @dataclass

@@ -12,9 +12,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
+from paddock.llm import arrays
+
 
 def release_memory() -> None:
-    """Returns freed memory to the system, where the allocators can."""
+    """Drops tables made for very long texts and returns freed memory to the system, where the allocators can."""
+    arrays.forget_long_tables()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
