@@ -8,7 +8,7 @@ ones; the rest are quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import archive_path as path_of
@@ -80,20 +80,23 @@ def first_line(payload_col: str = "payload"):
     return F.substring_index(F.col(payload_col), "\n", 1)
 
 
+def payload_lines(payload: str = "payload") -> Column:
+    """The lines of a sheet; a line break at its end starts no further line."""
+    pieces = F.split(F.col(payload), "\n", -1)
+    # The empty piece after a final line break goes before exploding, so that
+    # nothing per line refers back to the whole payload.
+    return F.when(F.col(payload).endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+
+
 def sheet_lines(current: DataFrame) -> DataFrame:
     """One row per line of each sheet: year, event, session_type, line_no, line.
 
     A payload ending in a line break does not produce a trailing empty line;
     line text is kept unchanged, including any carriage return.
     """
-    pieces = F.split(F.col("payload"), "\n", -1)
-    # Drop the empty piece after a final line break before exploding, so that
-    # nothing per line refers back to the whole payload.
-    lines = F.when(F.col("payload").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)) \
-        .otherwise(pieces)
     exploded = (with_key_parts(current)
                 .select("msg_key", "year", "event", "session_type",
-                        F.posexplode(lines).alias("pos", "line")))
+                        F.posexplode(payload_lines()).alias("pos", "line")))
     return exploded.select("msg_key", "year", "event", "session_type",
                            (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
@@ -109,3 +112,36 @@ def archive_paths(messages: DataFrame, root: str = DEFAULT_ARCHIVE_ROOT) -> Data
     return (with_key_parts(keys)
             .withColumn("path", path_of(root, "year", "event", "session_type"))
             .select("msg_key", "year", "event", "session_type", "path"))
+
+
+def resend_roles(messages: DataFrame) -> DataFrame:
+    """The part that each message of a resent key plays in comparisons, by topic position.
+
+    ``roles`` names the resends whose change a message's lines count for: its own with
+    weight 1, unless it is the first of its key, and the next one with weight -1. The
+    ordered window holds topic positions only, never a sheet.
+    """
+    order = Window.partitionBy("msg_key").orderBy("published_at", "msg_partition", "msg_offset", "topic")
+    here = F.struct("topic", "msg_partition", "msg_offset", "published_at")
+    after = F.lead(here).over(order)
+    roles = F.array_compact(F.array(
+        F.when(F.row_number().over(order) > 1, F.struct(here.alias("resend"), F.lit(1).alias("weight"))),
+        F.when(after.isNotNull(), F.struct(after.alias("resend"), F.lit(-1).alias("weight")))))
+    return (routable_messages(messages).select("topic", "msg_partition", "msg_offset", roles.alias("roles"))
+            .filter(F.size("roles") > 0))
+
+
+def resend_changes(messages: DataFrame, roles: DataFrame) -> DataFrame:
+    """Lines that each resend of a sheet added (above 0) or removed (below 0), with their number.
+
+    A resend is compared with the message of its key right before it. Lines are compared
+    exactly and their order does not matter. Line counts of both messages are added up in
+    one aggregate, so no two sheets ever meet in one row.
+    """
+    lines = (messages.select("topic", "msg_partition", "msg_offset", "msg_key", "payload")
+             .join(roles, ["topic", "msg_partition", "msg_offset"])
+             .select("msg_key", "roles", F.explode(payload_lines()).alias("line"))
+             .select("msg_key", "line", F.inline("roles")))
+    return (lines.groupBy("resend", "msg_key", "line").agg(F.sum("weight").alias("change")).filter("change != 0")
+            .select("resend.topic", "resend.msg_partition", "resend.msg_offset", "msg_key", "resend.published_at",
+                    "line", "change"))

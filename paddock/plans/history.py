@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.operators import archive, enrich, laps, packing, stints
 from paddock.session import scratch_folder
 from paddock.sources.files import read_stats_file
+from paddock.sources.saved import written_first
 from paddock.sources.sinks import write_lines
 from paddock.sources.tables import load
 
@@ -108,3 +109,9 @@ def lap_stats_file_import(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_folder(spark, "lap_stats_file")
     write_lines(laps.stats_file_lines(lap_stats_text_export(spark, root)), f"{folder}/stats")
     return read_stats_file(spark, f"{folder}/stats", f"{folder}/quarantine")
+
+
+def session_resend_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each resend of a session sheet added or removed."""
+    messages = _messages(spark, root)
+    return archive.resend_changes(messages, written_first(archive.resend_roles(messages), "resend_roles"))

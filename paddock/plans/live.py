@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import enrich, forecast, form
+from paddock.operators import enrich, forecast, form, pace, pit_forecast
 from paddock.sources.saved import model_folder, written_first
 from paddock.sources.tables import load
 
@@ -101,3 +101,21 @@ def race_outcome_forecast(spark: SparkSession, root: str, season: int = 2024) ->
         model = forecast.fit_finish_model(past)
         model.write().overwrite().save(model_folder(spark, root, "lap_records", "finish_forecast", {"season": season}))
     return forecast.forecast_order(cars.filter(F.col("year") == season), past, model)
+
+
+def driver_pace_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Race pace of every driver and team, apart from each other."""
+    laps = load(spark, root, "lap_records", "session_key", "driver_number", "lap_number", "lap_time_ms", "polled_at")
+    return pace.pace_ratings(pace.race_paces(laps, load(spark, root, "race_sessions"), load(spark, root, "race_drivers")))
+
+
+def pit_stop_forecast(spark: SparkSession, root: str, season: int = 2024) -> DataFrame:
+    """How likely each car of a season's races is to stop within the next five laps.
+
+    The rates are learnt anew from the earlier years and saved.
+    """
+    lap = ("session_key", "driver_number", "lap_number")
+    cars = pit_forecast.race_situations(load(spark, root, "lap_records", *lap), load(spark, root, "pit_records", *lap),
+                                        load(spark, root, "race_sessions"))
+    rates = written_first(pit_forecast.stop_rates(cars.filter(F.col("year") < season)), "models/stop_forecast")
+    return pit_forecast.stop_forecast(cars.filter(F.col("year") == season), rates)

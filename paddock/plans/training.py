@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import features
+from paddock.operators import features, training_set
+from paddock.plans.live import lap_event_dimensions, race_finishes
 from paddock.sources.saved import written_first
 from paddock.sources.tables import load
 
@@ -56,3 +57,14 @@ def lap_sequences(spark: SparkSession, root: str) -> DataFrame:
 def mean_predictor_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Error of the constant mean predictor on the test laps."""
     return features.mean_predictor_metrics(_laps(spark, root))
+
+
+def training_set_build(spark: SparkSession, root: str) -> DataFrame:
+    """The lap training set built from the landed timing data, written as a table."""
+    races, coords, roster, pits = lap_event_dimensions(spark, root)
+    laps = load(spark, root, "lap_records", "session_key", "driver_number", "lap_number", "position", "stint",
+                "lap_time_ms", "pit_out_time", "polled_at")
+    form = written_first(training_set.known_form(laps, races, roster, race_finishes(spark, root),
+                                                 load(spark, root, "race_sessions"), load(spark, root, "race_drivers")),
+                         "known_form")
+    return written_first(training_set.training_set(laps, races, coords, roster, pits, form), "training_set")
