@@ -8,10 +8,12 @@ tells how much of the template it holds, and where.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ LEAST_COVERAGE = 0.8
 # How far the alignment may stray from the diagonal on which fingerprints agree, in words.
 BAND = 12
 
-# Opening words of common licences, and the one-line notices that name a licence.
-TEMPLATES = {
+# One-line notices that name a licence, and the openings by which some are quoted. The whole licences are
+# text files in the folder ``license_texts``.
+NOTICES = {
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
@@ -36,23 +39,30 @@ TEMPLATES = {
     "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
     "BSD-3-Clause notice": "Released under the BSD 3-Clause License.",
     "MPL-2.0 notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "MIT opening": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
            "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
            "conditions:",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "ISC opening": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "BSD opening": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met:",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "Apache-2.0 file notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                   "compliance with the License. You may obtain a copy of the License at",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+    "GPL file notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
            "option) any later version.",
 }
 
 
+def known_templates() -> dict[str, str]:
+    """The notices and the complete licence texts, by name."""
+    texts = sorted((f for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")),
+                   key=lambda f: f.name)
+    return NOTICES | {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in texts}
+
+
 def _word_hashes(text: str) -> np.ndarray:
     for block in arrays.text_blocks(pa.array([text])):
         words = arrays.words_of(block)
@@ -74,21 +84,25 @@ def aligned(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, i
     """Most template words found in order near a diagonal, and the document words they span.
 
     Longest common subsequence in which template word i meets document words
-    ``i + shift - BAND`` to ``i + shift + BAND`` only. Returns (matches, first, end).
+    ``i + shift - BAND`` to ``i + shift + BAND`` only. Returns (matches, first, end), or no
+    match where too few template words occur within reach at all.
     """
-    none = (0, 0, 0)
-    above: dict[int, tuple[int, int, int]] = {}
-    for i, wanted in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(i + shift - BAND, 0), min(i + shift + BAND + 1, len(words))):
-            best = max(above.get(j, none), row.get(j - 1, none), key=lambda m: (m[0], m[1]))
-            if words[j] == wanted:
-                before = above.get(j - 1, none)
-                found = (before[0] + 1, before[1] if before[0] else j, j + 1)
-                best = max(best, found, key=lambda m: (m[0], m[1]))
-            row[j] = best
-        above = row or above
-    return max(above.values(), default=none, key=lambda m: (m[0], m[1]))
+    reach, begin = 2 * BAND + 1, shift - BAND
+    inside = np.arange(begin, begin + len(template) + reach - 1)
+    known = (inside >= 0) & (inside < len(words))
+    near = words[np.where(known, inside, 0)]
+    equal = (sliding_window_view(near, reach) == template[:, None]) & sliding_window_view(known, reach)
+    if equal.any(axis=1).sum() < LEAST_COVERAGE * len(template):
+        return 0, 0, 0
+    # A cell packs matches, first word and how early the last word ends, so the greatest is the best.
+    one, field = np.int64(1) << 40, (1 << 20) - 1
+    row, column = np.zeros(reach + 1, dtype=np.int64), np.arange(reach)
+    for i, same in enumerate(equal):
+        before, end = row[:-1], field - (column + i + 1)
+        found = np.where(before > 0, before & ~field, (column + i) << 20) + one + end
+        row[:-1] = np.maximum.accumulate(np.maximum(np.where(same, found, 0), row[1:]))
+    best = int(row.max())
+    return best >> 40, (best >> 20 & field) + begin, field - (best & field) + begin
 
 
 def license_matches(documents: DataFrame, templates: dict[str, str] | None = None, text: str = "text",
@@ -98,9 +112,10 @@ def license_matches(documents: DataFrame, templates: dict[str, str] | None = Non
     ``start`` and ``end`` count characters of the text, the end excluded. Where templates
     overlap, the one that covers more words is reported. Null and empty texts hold none;
     ids are passed through, so null and repeated ones are allowed. Templates of fewer than
-    ``RUN_WORDS`` words cannot be found. Other columns are ignored.
+    ``RUN_WORDS`` or more than a million words cannot be found. Other columns are ignored. ``templates`` are texts
+    by name, ``known_templates`` by default.
     """
-    names, parts = zip(*(templates or TEMPLATES).items())
+    names, parts = zip(*(templates or known_templates()).items())
     hashes = [_word_hashes(p) for p in parts]
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for t, known in enumerate(hashes):
@@ -110,9 +125,9 @@ def license_matches(documents: DataFrame, templates: dict[str, str] | None = Non
 
     def places(words: np.ndarray, runs: np.ndarray, hits: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Accepted ``(matches, template, first, end)`` of one document, largest first."""
-        diagonals = Counter((t, round((int(at) - place) / BAND)) for at in hits for t, place in index[int(runs[at])])
+        diagonals = {(t, round((int(at) - place) / BAND)) for at in hits for t, place in index[int(runs[at])]}
         found = []
-        for t, diagonal in diagonals:
+        for t, diagonal in sorted(diagonals):
             matches, first, end = aligned(hashes[t], words, diagonal * BAND)
             if matches >= LEAST_COVERAGE * len(hashes[t]):
                 found.append((matches, t, first, end))
