@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import data_root, duck_tables
+from compare import compare, data_root, duck_tables
 from paddock.operators import pace
 from paddock.operators.models import BoostParams, train_lap_model
-from paddock.plans import live, training
+from paddock.plans import live, training, weather
 from paddock.plans.oracle import reference_sql
 from paddock.streaming.prediction_quality import quality_from_table
 
@@ -135,3 +135,12 @@ def test_prediction_quality_per_minute_with_a_restart(spark, sf_small):
     counts = lambda r: (r.messages, r.broken, r.unseen, r.scored)
     assert {m: counts(r) for m, r in rows.items()} == {0: (3, 0, 1, 2), 1: (2, 2, 0, 0)}
     assert rows[0].mean_abs_error_ms >= 0 and rows[1].mean_abs_error_ms is None
+
+
+def test_forecast_accuracy_where_forecasts_meet_observations(spark):
+    # Only the largest tables hold observations within a forecast period of their site.
+    root = f"{data_root()}/sf0.1"
+    found = weather.weather_forecast_accuracy(spark, root)
+    assert found.count() > 3
+    ok, message = compare(found, duck_tables(root), reference_sql("weather_forecast_accuracy"))
+    assert ok, message
