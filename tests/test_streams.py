@@ -235,3 +235,14 @@ def test_post_stream_restart_stores_each_post_once(spark, sf_small):
     pick = lambda d: d.select(F.col("tweet.text").alias("text"), F.col("tweet.sentiment").alias("sentiment"),
                               F.col("metadata.detected_language").alias("lang"))
     assert normalized_rows(pick(again).collect(), cols) == normalized_rows(pick(batch_docs).collect(), cols)
+
+
+def test_landed_files_are_taken_in_one_batch(spark, sf_small, monkeypatch):
+    import os
+    from paddock.plans import streams
+    work = tempfile.mkdtemp(prefix="paddock-work-")
+    monkeypatch.setattr(streams, "scratch_folder", lambda spark, purpose: f"{work}/{purpose}")
+    landed = f"{land_in_parts(spark, sf_small, 'lap_records', 3, ['polled_at'])}/all"
+    spark.read.parquet(f"{sf_small}/race_sessions.parquet").write.parquet(f"{landed}/race_sessions.parquet")
+    assert streams.race_leaderboard_stream(spark, landed).count() > 0
+    assert [f for f in os.listdir(f"{work}/race_leaderboard_stream/checkpoint/offsets") if f.isdigit()] == ["0"]
