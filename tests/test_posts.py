@@ -179,3 +179,10 @@ def test_weighted_words_and_late_translations(spark):
     rows = {r.text: (r.english_text, r.score, r.sentiment) for r in weighted_sentiment(texts, known, lexicon).collect()}
     assert rows == {"le fromage": ("gooey soggy", -2, "negative"), "Gooey-gooey toast": ("Gooey-gooey toast", 0, "neutral"),
                     "a!": ("a!", None, "no text"), "": ("", None, "no text"), "blank": ("blank", 0, "neutral")}
+
+
+def test_training_texts_of_one_file_go_to_all_cores(spark):
+    corpus = spark.range(400).selectExpr("concat('text ', id) AS text", "'en' AS lang").coalesce(1)
+    sizes = [r["count"] for r in P.training_texts(corpus).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) >= spark.sparkContext.defaultParallelism
+    assert max(sizes) <= 2 * min(sizes)
