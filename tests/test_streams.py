@@ -246,3 +246,8 @@ def test_landed_files_are_taken_in_one_batch(spark, sf_small, monkeypatch):
     spark.read.parquet(f"{sf_small}/race_sessions.parquet").write.parquet(f"{landed}/race_sessions.parquet")
     assert streams.race_leaderboard_stream(spark, landed).count() > 0
     assert [f for f in os.listdir(f"{work}/race_leaderboard_stream/checkpoint/offsets") if f.isdigit()] == ["0"]
+
+
+def test_pit_times_are_worked_out_once_for_all_batches(spark, sf_small):
+    pits = live.lap_event_dimensions(spark, sf_small)[3]
+    assert not [f for f in pits.inputFiles() if "pit_records" in f]
