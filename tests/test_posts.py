@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -186,3 +187,14 @@ def test_training_texts_of_one_file_go_to_all_cores(spark):
     sizes = [r["count"] for r in P.training_texts(corpus).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 and len(sizes) >= spark.sparkContext.defaultParallelism
     assert max(sizes) <= 2 * min(sizes)
+
+
+def test_language_model_knows_a_corpus_by_its_counts(spark):
+    # Made-up texts for the test.
+    corpus = spark.createDataFrame([("abcabc", "en"), ("Abc!", "en"), ("xyz", "fr"), ("@gone", "fr"), ("zz", "fr")], "text string, lang string")
+    counts = {(r.lang, r.place): r.n for r in P.trigram_counts(P.training_texts(corpus)).collect()}
+    assert counts[("en", P.TEXTS)] == 2 and counts[("fr", P.TEXTS)] == 2
+    assert sorted(n for (lang, place), n in counts.items() if lang == "en" and place != P.TEXTS) == [1, 1, 1, 3]
+    assert sum(n for (lang, place), n in counts.items() if lang == "fr" and place != P.TEXTS) == 1
+    bayes = P.train_language_model(corpus).stages[-2]
+    assert [round(float(x), 9) for x in bayes.pi.toArray()] == [round(math.log(2.1 / 4.2), 9)] * 2
