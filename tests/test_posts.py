@@ -198,3 +198,13 @@ def test_language_model_knows_a_corpus_by_its_counts(spark):
     assert sum(n for (lang, place), n in counts.items() if lang == "fr" and place != P.TEXTS) == 1
     bayes = P.train_language_model(corpus).stages[-2]
     assert [round(float(x), 9) for x in bayes.pi.toArray()] == [round(math.log(2.1 / 4.2), 9)] * 2
+
+
+def test_detected_language_is_the_prediction_of_the_model(spark, sf_small):
+    model = plan.language_model(spark, sf_small)
+    # Made-up texts for the test: accents, characters beyond 16 bits, capitals, hundreds of characters, almost nothing.
+    texts = ["Über ça, señor!", "\U00020000\U00020001x ok", "İSTANBUL ΣΑΣ", "".join(map(chr, range(0x4E00, 0x4F00))), "ab", "", "a b"]
+    df = plan.fan_post_clean_text(spark, sf_small).select("clean_text").union(spark.createDataFrame([(t,) for t in texts], "clean_text string"))
+    rows = model.transform(P.detect_language(df, model)).collect()
+    assert len(rows) > len(texts)
+    assert all(r.detected_language == (r._lang if r._trigrams else "unknown") for r in rows)
