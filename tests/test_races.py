@@ -83,3 +83,9 @@ def test_stints_cover_every_race_lap(spark, odd):
     laps_in = history.historical_session_laps(spark, odd).filter(
         "session_type = 'R' AND Driver IS NOT NULL AND abs(LapNumber) < 1e300 AND abs(TyreLife) < 1e300")
     assert history.tyre_stints(spark, odd).agg(F.sum("laps")).first()[0] == laps_in.count()
+
+
+def test_outcome_forecast_works_out_finishes_once(spark, sf_small):
+    from paddock.plans import live
+    files = live.race_outcome_forecast(spark, sf_small).inputFiles()
+    assert files and not [f for f in files if "lap_records" in f or "race_drivers" in f]
