@@ -88,17 +88,17 @@ def payload_lines(payload: str = "payload") -> Column:
     return F.when(F.col(payload).endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
 
 
-def sheet_lines(current: DataFrame) -> DataFrame:
-    """One row per line of each sheet: year, event, session_type, line_no, line.
+def sheet_lines(current: DataFrame, *keep: str) -> DataFrame:
+    """One row per line of each sheet: year, event, session_type, line_no, line, and the columns to keep.
 
     A payload ending in a line break does not produce a trailing empty line;
     line text is kept unchanged, including any carriage return.
     """
     exploded = (with_key_parts(current)
-                .select("msg_key", "year", "event", "session_type",
+                .select("msg_key", "year", "event", "session_type", *keep,
                         F.posexplode(payload_lines()).alias("pos", "line")))
     return exploded.select("msg_key", "year", "event", "session_type",
-                           (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+                           (F.col("pos") + 1).cast("int").alias("line_no"), "line", *keep)
 
 
 def session_archive_lines(messages: DataFrame) -> DataFrame:

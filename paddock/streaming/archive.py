@@ -1,11 +1,11 @@
 """Continuous session archive: sheets arriving on the topic replace their session.
 
-Each micro-batch routes its messages, quarantines the unroutable ones, keeps
-the current message per key within the batch, and then compares it with the
-version already archived: only a newer message (later ``published_at``, then
-higher partition and offset) replaces a session. A replaced session is
-rewritten as a whole partition of the archive table, so no session ever mixes
-the lines of two messages, and replaying a batch rewrites the same content.
+Each micro-batch routes its messages, quarantines the unroutable ones and stores the
+lines of the current message per key under its batch id. Readers take each session from
+its newest message (latest ``published_at``, then highest partition and offset), so a
+resend replaces a session as a whole once its batch is stored, and an older one changes
+nothing. Replaying a batch rewrites the same content. Folders are as many as batches,
+not as sessions: listing them stays cheap however long the archive grows.
 """
 
 from __future__ import annotations
@@ -13,43 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.session import checkpoint_root
 from paddock.operators import archive
 from paddock.streaming.common import overwrite_batch, read_if_exists, run_until_drained, start
 from paddock.sources.topics import table_stream, topic_stream
 
-VERSION_SCHEMA = ("msg_key string, year string, event string, session_type string, "
-                  "line_no int, line string, published_at timestamp, msg_partition int, "
-                  "msg_offset bigint")
+# What tells which of two messages of a session is newer.
+VERSION = ("published_at", "msg_partition", "msg_offset")
+ARCHIVE_SCHEMA = ("msg_key string, year string, event string, session_type string, line_no int, line string, "
+                  "published_at timestamp, msg_partition int, msg_offset bigint, batch_id bigint")
 # Sheets per micro-batch when reading the topic; a sheet is some 50 KB.
 SHEETS_PER_TRIGGER = 10_000
 
 
 def archive_batch(batch: DataFrame, batch_id: int, archive_root: str, rejects_root: str) -> None:
-    """Apply one micro-batch of session messages to the archive table."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
+    """Add one micro-batch of session messages to the archive table."""
     overwrite_batch(archive.rejected_messages(batch), rejects_root, batch_id)
-    candidates = archive.current_messages(batch).checkpoint(eager=True)
-    if not candidates.take(1):
-        return
-    existing = (read_if_exists(spark, archive_root, VERSION_SCHEMA)
-                .filter(F.col("line_no") == 1)
-                .select("msg_key", F.struct("published_at", "msg_partition", "msg_offset")
-                        .alias("have")))
-    newer = (candidates.join(existing, "msg_key", "left")
-             .filter(F.col("have").isNull() |
-                     (F.struct("published_at", "msg_partition", "msg_offset") >= F.col("have")))
-             .drop("have"))
-    lines = archive.sheet_lines(newer).join(
-        newer.select("msg_key", "published_at", "msg_partition", "msg_offset"), "msg_key")
-    # Cut the lineage from the archive files before overwriting the sessions read above.
-    staged = lines.checkpoint(eager=True)
-    (staged.select("msg_key", "year", "event", "session_type", "line_no", "line",
-                   "published_at", "msg_partition", "msg_offset")
-     .repartition("msg_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("msg_key").parquet(archive_root))
+    # A sheet is split into lines by one task, so no session is spread over several files.
+    overwrite_batch(archive.sheet_lines(archive.current_messages(batch), *VERSION), archive_root, batch_id)
 
 
 def start_archive_stream(messages: DataFrame, archive_root: str, rejects_root: str,
@@ -70,9 +50,12 @@ def start_archive_topic_stream(spark: SparkSession, servers: str, archive_root:
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    """The archive table as (year, event, session_type, line_no, line)."""
-    return read_if_exists(spark, archive_root, VERSION_SCHEMA).select(
-        "year", "event", "session_type", "line_no", "line")
+    """The current archive as (year, event, session_type, line_no, line)."""
+    lines = read_if_exists(spark, archive_root, ARCHIVE_SCHEMA)
+    # Every sheet has a first line. A message that arrived twice counts from its last batch.
+    newest = (lines.filter(F.col("line_no") == 1).groupBy("msg_key")
+              .agg(F.max(F.struct(*VERSION, "batch_id")).alias("newest")).select("msg_key", "newest.batch_id"))
+    return lines.join(newest, ["msg_key", "batch_id"]).select("year", "event", "session_type", "line_no", "line")
 
 
 def archive_from_table(spark: SparkSession, root: str, work: str,

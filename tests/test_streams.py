@@ -57,6 +57,20 @@ def test_archive_stream_ignores_older_resend(spark):
     assert [r.reason for r in rejects] == ["null key"]
 
 
+def test_archive_folders_do_not_grow_with_sessions(spark):
+    import datetime as dt
+    import os
+    # Made-up sheets for the test; two messages arrive again in a second file.
+    rows = [(f"2023_{i}_R", f"h\n{i}", "t", 0, i, dt.datetime(2024, 1, 1)) for i in range(30)]
+    schema = "msg_key string, payload string, topic string, msg_partition int, msg_offset bigint, published_at timestamp"
+    root, work = tempfile.mkdtemp(prefix="paddock-landed-"), tempfile.mkdtemp(prefix="paddock-work-")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/session_payloads.parquet")
+    archive_from_table(spark, root, work)
+    spark.createDataFrame(rows[:2], schema).coalesce(1).write.mode("append").parquet(f"{root}/session_payloads.parquet")
+    assert archive_from_table(spark, root, work).count() == 60
+    assert len([d for d in os.listdir(f"{work}/archive") if "=" in d]) == 2
+
+
 def test_event_stream_equals_batch_and_dedup(spark, sf_small):
     landed = land_in_parts(spark, sf_small, "lap_records", 3, ["polled_at"])
     for t in ["race_sessions", "race_meetings", "race_drivers", "pit_records", "circuits"]:
