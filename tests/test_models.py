@@ -88,6 +88,12 @@ def test_sequences_do_not_depend_on_block_borders(spark, sf_small, odd):
         assert normalized_rows(a.collect(), a.columns) == normalized_rows(b.collect(), a.columns)
 
 
+def test_longer_tables_make_more_sequence_tasks(spark, sf_small, monkeypatch):
+    laps = spark.read.parquet(f"{sf_small}/lap_features.parquet")
+    monkeypatch.setattr(feats, "SEQUENCE_BLOCK_ROWS", laps.count() // 40)
+    assert feats.lap_sequences(laps, block_rows=20).rdd.getNumPartitions() >= 40
+
+
 def test_first_trees_predict_like_a_shorter_fit(spark, sf_small):
     rows = feats.training_table(spark.read.parquet(f"{sf_small}/lap_features.parquet"))
     codes = feats.fit_category_codes(rows)
