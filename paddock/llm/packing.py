@@ -32,8 +32,9 @@ READ_AT_ONCE = 200_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Usual BM25 settings: how fast repeated terms saturate, and how far length is evened out.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-# Terms held by more than this share of a shard say nothing about a subject and are not indexed.
-STOP_SHARE = 0.05
+# Terms held by more than this share of a shard say little about a subject. They are only asked
+# for neighbours when the others have no more.
+COMMON_SHARE = 0.05
 
 
 class TermIndex:
@@ -49,14 +50,24 @@ class TermIndex:
         terms, self.holders = np.divmod(keys[first], n)
         spread = np.bincount(terms)
         self.starts = np.cumsum(spread) - spread
-        self.sizes = np.where(spread <= max(STOP_SHARE * n, 2), spread, 0)
+        self.sizes = spread
+        self.is_common = spread > max(COMMON_SHARE * n, 2)
         rarity = np.log1p((n - spread + 0.5) / (spread + 0.5))
         evened = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
         self.weights = rarity[terms] * times * (SATURATION + 1) / (times + evened[self.holders])
 
-    def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share terms with a document, best first, ties by table order."""
-        terms, scores = np.unique(self.documents[document]), np.zeros(len(unused))
+    def neighbours(self, document: int, unused: np.ndarray) -> Iterator[int]:
+        """Every unused document that shares a term with a document: those with an uncommon one first.
+
+        Both parts are sorted by score, ties by table order. The second is worked out when it is reached.
+        """
+        terms = np.unique(self.documents[document])
+        for some in (terms[~self.is_common[terms]], terms[self.is_common[terms]]):
+            if len(some):
+                yield from self._holders(some, unused).tolist()
+
+    def _holders(self, terms: np.ndarray, unused: np.ndarray) -> np.ndarray:
+        scores = np.zeros(len(unused))
         read = np.cumsum(self.sizes[terms])
         for some in np.split(terms, np.searchsorted(read, np.arange(READ_AT_ONCE, read[-1], READ_AT_ONCE))):
             at = arrays.ranges(self.starts[some], self.sizes[some])
@@ -89,7 +100,7 @@ def packed_pieces(documents: list[np.ndarray], length: int) -> tuple[np.ndarray,
             if offset == length:
                 sequence, offset = sequence + 1, 0
         if is_seed or sequence > opened:
-            neighbours = iter(index.neighbours(document, unused).tolist() if offset else ())
+            neighbours = index.neighbours(document, unused) if offset else iter(())
     table = np.array(pieces, dtype=np.int64).reshape(-1, 5)
     if offset:
         table, sequence = _cut_rest(table, sequence, offset)
