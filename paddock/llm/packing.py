@@ -61,7 +61,8 @@ class TermIndex:
 
         Both parts are sorted by score, ties by table order. The second is worked out when it is reached.
         """
-        terms = np.unique(self.documents[document])
+        terms = np.sort(self.documents[document])
+        terms = terms[np.append(True, terms[1:] != terms[:-1])]
         for some in (terms[~self.is_common[terms]], terms[self.is_common[terms]]):
             if len(some):
                 yield from self._holders(some, unused).tolist()

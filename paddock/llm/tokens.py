@@ -11,6 +11,8 @@ from paddock.llm import arrays
 # The known words are forgotten beyond this number, so that a worker's memory stays bounded.
 MOST_WORDS = 1_000_000
 _WORDS_AT_ONCE = 4096
+# Words encoded as one text; a text of its own for each word takes nearly twice as long.
+_WORDS_A_TEXT = 64
 
 
 class WordTokenizer:
@@ -25,8 +27,11 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_str(definition)
-        joined, apart = self._encode(["Two\t words,\n\r now"]), self._encode(["Two", "words,", "now"])
-        if not np.array_equal(joined[0], np.concatenate(apart)):
+        words = ["Two", "words,", "now"]
+        spaced = self.encoder.encode("Two\t words,\n\r now", add_special_tokens=False).ids
+        apart = [self.encoder.encode(w, add_special_tokens=False).ids for w in words]
+        ids, sizes = self._encode(words)
+        if not spaced == sum(apart, []) == ids.tolist() or sizes.tolist() != [len(a) for a in apart]:
             raise ValueError("the tokenizer does not encode words independently of the white space about them")
         self._forget()
 
@@ -35,19 +40,28 @@ class WordTokenizer:
         self.starts, self.sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32)
-                for e in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each word has."""
+        texts = [" ".join(words[at:at + _WORDS_A_TEXT]) for at in range(0, len(words), _WORDS_A_TEXT)]
+        found = self.encoder.encode_batch(texts, add_special_tokens=False)
+        ids = np.array([i for e in found for i in e.ids], dtype=np.uint32)
+        # An id belongs to the word in which its characters begin.
+        text_starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+        at = np.array([begin for e in found for begin, _ in e.offsets], dtype=np.int64)
+        at += np.repeat(text_starts, [len(e) for e in found])
+        word_ends = np.cumsum([len(w) + 1 for w in words])
+        return ids, np.bincount(np.searchsorted(word_ends, at, side="right"), minlength=len(words))
 
     def _learn(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
         """Adds words that are not known yet; ``hashes`` are sorted."""
-        found: list[np.ndarray] = []
+        found = []
         for at in range(0, len(hashes), _WORDS_AT_ONCE):
             some = slice(at, at + _WORDS_AT_ONCE)
-            found += self._encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[some], ends[some])])
-        sizes = np.array([len(f) for f in found], dtype=np.int64)
+            found.append(self._encode([raw[a:b].decode("utf-8", "replace")
+                                       for a, b in zip(starts[some].tolist(), ends[some].tolist())]))
+        sizes = np.concatenate([s for _, s in found])
         begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts, self.sizes = np.insert(self.starts, at, begins), np.insert(self.sizes, at, sizes)
