@@ -37,6 +37,12 @@ def test_boosted_model_beats_mean_and_survives_reload(spark, sf_mid):
     assert {r.feature for r in imp} == set(feats.FEATURE_NAMES)
 
 
+def test_rows_of_one_file_are_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
+    sizes = models.compact(spark.range(350).coalesce(1)).rdd.glom().map(len).collect()
+    assert len(sizes) == 4 and min(sizes) > 50
+
+
 def test_tuning_keeps_strict_improvements(spark, sf_mid):
     laps = spark.read.parquet(f"{sf_mid}/lap_features.parquet")
     grid = {"max_depth": (4, 6), "min_rows_per_leaf": (5,)}
